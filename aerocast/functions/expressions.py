@@ -73,7 +73,7 @@ def parse_station_date(c: str | Column) -> Column:
     t = F.trim(col_of(c))
     return F.when(
         t.rlike(STATION_DATE_PATTERN),
-        F.try_to_date(F.regexp_extract(t, STATION_DATE_PATTERN, 1), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.regexp_extract(t, STATION_DATE_PATTERN, 1), "yyyy-MM-dd"),
     )
 
 
