@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["sensor_sites", "station_readings", "station_history", "weather_days", "weather_blocks",
@@ -17,10 +18,16 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=names)
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
@@ -45,10 +52,13 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, 0, "") if v is None else (1, v, "") if isinstance(v, (int, float)) else (2, 0, str(v)) for v in row)
+    return tuple((0, 0, "") if v is None else (1, v, "") if isinstance(v, (int, float)) and not isinstance(v, bool)
+                 else (2, 0, str(v)) for v in row)
 
 
 def same(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y, rel, abs_tol) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
