@@ -162,7 +162,13 @@ def feature_importance(models: DataFrame) -> DataFrame:
 
 def _score_kernel(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
     if rows.empty or models.empty:
-        return pd.DataFrame({"sensor_id": [], "date": [], "predicted_pm25": []})
+        return pd.DataFrame(
+            {
+                "sensor_id": pd.Series([], dtype="int64"),
+                "date": pd.Series([], dtype="object"),
+                "predicted_pm25": pd.Series([], dtype="float64"),
+            }
+        )
     m = models.iloc[0]
     X = _matrix(rows["features"])
     p = B.predict(float(m["base_score"]), list(m["nodes"]), X)
