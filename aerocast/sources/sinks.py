@@ -53,6 +53,8 @@ def keyed_upsert(incoming: DataFrame, path: str, keys: list[str], date_col: str
     new = with_month(incoming, date_col)
     cols = new.columns
     stored = read_if_exists(spark, path)
+    if stored is not None and incoming.isEmpty():
+        return stored
     if stored is None:
         merged = _pick(new.withColumn("_src", F.lit(1)), keys, prefer)
         merged.select(*cols).write.mode("overwrite").partitionBy(MONTH).parquet(path)
