@@ -45,6 +45,13 @@ def lag_and_rolling(series: DataFrame, column: str = "pm25", lags=(1, 2, 3), row
     )
 
 
+def last_rows(series: DataFrame, n: int, key: str = "sensor_id", order: str = "date") -> DataFrame:
+    """The last `n` rows of each key in `order`; the rank filter lets Spark keep only
+    `n` rows per key in each task before the shuffle."""
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return series.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
 def calendar_lag_features(series: DataFrame, column: str = "pm25", lags=(1, 2, 3), days: int = 3) -> DataFrame:
     """Lags and rolling mean measured in calendar days: a missing day gives null."""
     w = Window.partitionBy("sensor_id").orderBy(F.unix_date("date"))

@@ -30,7 +30,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The written schema, so an empty table (no files to infer from) reads back too.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -83,6 +84,24 @@ def _pick(df: DataFrame, keys: list[str], prefer: list[str] | None) -> DataFrame
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_src")
 
 
+def append_version(rows: DataFrame, path: str, version_col: str, partition_by: list[str] | None = None) -> tuple[int, DataFrame]:
+    """Append `rows` as the next numbered version of the table at `path`.
+
+    Each version is its own partition and is never rewritten, so earlier versions
+    stay readable as they were. Returns the version and its stored rows.
+    """
+    spark = rows.sparkSession
+    stored = read_if_exists(spark, path)
+    version = 1 if stored is None else (stored.agg(F.max(version_col)).first()[0] or 0) + 1
+    (
+        rows.withColumn(version_col, F.lit(version).cast("int"))
+        .write.mode("append")
+        .partitionBy(*(partition_by or []), version_col)
+        .parquet(path)
+    )
+    return version, spark.read.parquet(path).where(F.col(version_col) == version)
+
+
 def write_rejects(rejects: DataFrame, path: str, reason_col: str = "reason") -> DataFrame:
     """Keep rejected rows apart, one folder per reason."""
     return write_table(rejects, path, partition_by=[reason_col])

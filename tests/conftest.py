@@ -12,8 +12,8 @@ from aerocast.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[8]", shuffle_partitions=8, app="aerocast-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aerocast-test-ckpt-"))
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aerocast-test-ckpt-"))
     yield s
 
 
