@@ -58,9 +58,11 @@ def _rule_values(report: DataFrame) -> dict[str, tuple]:
 
 
 def _check(report: DataFrame, path: str, blocking: list[str] | None = None, skip: tuple = ()) -> dict[str, tuple]:
-    """Store a rule report, then fail when a blocking rule (all but `skip` when None) failed."""
-    stored = write_table(report, path)
-    rules = _rule_values(stored)
+    """Append a rule report to its history, then fail when a blocking rule (all but `skip`
+    when None) failed."""
+    stamped = report.withColumn("run_at", F.current_timestamp()).checkpoint(eager=True)
+    stamped.write.mode("append").parquet(path)
+    rules = _rule_values(stamped)
     failed = [k for k, (_, _, ok) in rules.items()
               if not ok and k not in skip and (blocking is None or k in blocking)]
     if failed:

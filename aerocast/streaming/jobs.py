@@ -126,7 +126,9 @@ def stream_features(readings: DataFrame, out_dir: str) -> DataFrame:
             # Readings already stored (a resent copy, or a replayed batch) are skipped.
             seen = stored.where(F.col("date").isin(days)).select("reading_id")
             new = new.join(seen, "reading_id", "left_anti")
-        new = new.persist()
+        # Checkpointed, not cached: a write to a path re-caches every cached plan that
+        # reads it, which would re-run the anti-join above against this batch's own rows.
+        new = new.checkpoint(eager=True)
         new.write.mode("append").partitionBy("date").parquet(raw_path)
         touched = new.select("sensor_id", "date").distinct()
         raw = spark.read.parquet(raw_path).where(F.col("date").isin(days))
@@ -139,7 +141,6 @@ def stream_features(readings: DataFrame, out_dir: str) -> DataFrame:
         feats = FE.lag_and_rolling(series.select("sensor_id", "date", "pm25"))
         changed = feats.join(first, "sensor_id").where(F.col("date") >= F.col("_from")).drop("_from")
         keyed_upsert(changed, feat_path, ["sensor_id", "date"])
-        new.unpersist()
 
     _run(readings.writeStream.foreachBatch(process), join_path(out_dir, "_checkpoint"))
     return spark.read.parquet(feat_path).select(
