@@ -148,22 +148,22 @@ def coverage_summary(readings: DataFrame) -> DataFrame:
 def sensor_outages(readings: DataFrame, min_hours: float = 6.0) -> DataFrame:
     """Gaps longer than `min_hours` between consecutive distinct valid measurement times.
 
-    Gaps inside a day are found per (sensor, day), gaps across days from one
-    first/last row per sensor-day, so no window ever holds a whole busy sensor.
+    A gap longer than `min_hours` never fits inside a time bucket `min_hours` wide, so it
+    always runs from the last time of one bucket to the first time of the next
+    non-empty one. Readings collapse to one (first, last) row per sensor and bucket with
+    a map-side aggregate, and the window runs over those rows: a busy sensor adds
+    readings, not window rows.
     """
-    times = valid_readings(readings).select("sensor_id", "date", "measured_at").distinct()
-    in_day = Window.partitionBy("sensor_id", "date").orderBy("measured_at")
-    within = times.select(
-        "sensor_id", F.col("measured_at").alias("gap_start"), F.lead("measured_at").over(in_day).alias("gap_end")
-    )
-    bounds = times.groupBy("sensor_id", "date").agg(
+    bucket_s = max(1, int(min_hours * 3600))
+    times = valid_readings(readings).select("sensor_id", "measured_at")
+    epoch = F.unix_micros(F.col("measured_at").cast("timestamp")) / 1_000_000
+    buckets = times.groupBy("sensor_id", F.floor(epoch / bucket_s).alias("_b")).agg(
         F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at")
     )
-    by_day = Window.partitionBy("sensor_id").orderBy("date")
-    across = bounds.select(
-        "sensor_id", F.col("last_at").alias("gap_start"), F.lead("first_at").over(by_day).alias("gap_end")
-    )
-    gaps = within.unionByName(across).where(F.col("gap_end").isNotNull())
+    by_bucket = Window.partitionBy("sensor_id").orderBy("_b")
+    gaps = buckets.select(
+        "sensor_id", F.col("last_at").alias("gap_start"), F.lead("first_at").over(by_bucket).alias("gap_end")
+    ).where(F.col("gap_end").isNotNull())
     micros = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
     return gaps.select("sensor_id", "gap_start", "gap_end", (micros / 3.6e9).alias("hours")).where(
         F.col("hours") > min_hours

@@ -11,6 +11,7 @@ from aerocast.operators import features as FE
 from aerocast.operators import forecast as FC
 from aerocast.operators import quality as Q
 from aerocast.operators import readings as R
+from aerocast.operators import reports as RP
 from aerocast.operators import training as T
 from aerocast.plans.defaults import RUN_DATE
 from aerocast.plans.sql_common import SERIES_CTE, WEATHER_CTE
@@ -127,6 +128,12 @@ def value_for_horizon(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_D
     return FC.value_for_horizon(fc, obs, FC.horizon_calendar(fc, obs, as_of))
 
 
+def sensor_documents(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Per sensor: its day-ahead forecasts and whole daily history as one nested row."""
+    ctx = Context(spark, data_dir, as_of)
+    return RP.sensor_documents(ctx.series, ctx.forecasts())
+
+
 def forecast_report(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     ctx = Context(spark, data_dir, as_of)
     obs = ctx.series.where(F.col("date") <= F.lit(as_of))

@@ -54,6 +54,19 @@ def surface_color_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.surface_color_scale(SP.idw_surface(daily_points(spark, data_dir), DAILY_GRID))
 
 
+def data_grid(sites: DataFrame, n: int = MAP_GRID.n) -> SP.Grid:
+    """An n x n grid over the located sensors' padded extent (the one-row bounds)."""
+    b = SP.grid_bounds(sites).first()
+    if b is None or b["lon_min"] is None:
+        return SP.Grid(n=n)
+    return SP.Grid(n=n, lon_min=b["lon_min"], lon_max=b["lon_max"], lat_min=b["lat_min"], lat_max=b["lat_max"])
+
+
+def grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the 800 x 800 map grid spanning the located sensors."""
+    return SP.grid_points(spark, data_grid(read_table(spark, data_dir, "sensor_sites")))
+
+
 def grid_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.grid_bounds(read_table(spark, data_dir, "sensor_sites"))
 
@@ -110,3 +123,9 @@ SELECT min(longitude) - 0.1 * (max(longitude) - min(longitude)) AS lon_min,
        min(latitude) - 0.1 * (max(latitude) - min(latitude)) AS lat_min,
        max(latitude) + 0.1 * (max(latitude) - min(latitude)) AS lat_max
 FROM sensor_sites WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+GRID_POINTS_SQL = "WITH b AS (" + GRID_BOUNDS_SQL + """)
+SELECT CAST(g.range % 800 AS INTEGER) AS ix, CAST(g.range // 800 AS INTEGER) AS iy,
+       b.lon_min + (g.range % 800) * ((b.lon_max - b.lon_min) / 799) AS longitude,
+       b.lat_min + (g.range // 800) * ((b.lat_max - b.lat_min) / 799) AS latitude
+FROM range(640000) g JOIN b ON true"""

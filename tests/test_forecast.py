@@ -50,3 +50,19 @@ def test_unlocated_forecast_fails(spark):
     loc = spark.createDataFrame([(1, None, None, "c", "s")], "sensor_id bigint, latitude double, longitude double, city string, street string")
     with pytest.raises(Exception):
         FC.forecast_with_locations(fc, loc).collect()
+
+
+def test_sensor_documents_hold_history_and_day_ahead_forecasts(spark, sf0001):
+    docs = {r["sensor_id"]: r for r in PC.sensor_documents(spark, sf0001).collect()}
+    ctx = PC.Context(spark, sf0001, dt.date(2024, 12, 31))
+    history = {r["sensor_id"]: r["history"] for r in ctx.series.groupBy("sensor_id").agg(
+        F.sort_array(F.collect_list(F.struct("date", "pm25"))).alias("history")).collect()}
+    ahead = ctx.forecasts().where(F.col("days_before_forecast_day") == 1).collect()
+    assert set(history) <= set(docs)
+    for sid, h in history.items():
+        assert [(x["date"], x["pm25"]) for x in docs[sid]["history"]] == [(x["date"], x["pm25"]) for x in h]
+    for r in ahead:
+        assert (r["date"], r["predicted_pm25"]) in [(x["date"], x["predicted_pm25"]) for x in docs[r["sensor_id"]]["predictions"]]
+    for d in docs.values():
+        dates = [x["date"] for x in d["predictions"]]
+        assert dates == sorted(dates)

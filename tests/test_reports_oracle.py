@@ -15,6 +15,7 @@ CASES = [
     ("weather_pm25_correlation", PP.weather_pm25_correlation, PP.WEATHER_PM25_CORRELATION_SQL, ["sensor_id"]),
     ("country_daily_summary", PP.country_daily_summary, PP.COUNTRY_DAILY_SUMMARY_SQL, ["country", "date"]),
     ("grid_bounds", PU.grid_bounds, PU.GRID_BOUNDS_SQL, None),
+    ("grid_points", PU.grid_points, PU.GRID_POINTS_SQL, ["ix", "iy"]),
     ("surface_job", PU.surface_job, PU.SURFACE_SQL, ["date", "ix", "iy"]),
     ("haversine_idw_surface", PU.haversine_idw_surface, PU.HAVERSINE_SURFACE_SQL, ["date", "ix", "iy"]),
     ("surface_color_scale", PU.surface_color_scale, PU.SURFACE_COLOR_SCALE_SQL, ["date", "ix", "iy"]),
