@@ -93,7 +93,8 @@ def nearest_sensors(sensors: DataFrame, k: int = 3, initial_side: float | None =
         .select("sensor_id", "latitude", "longitude")
         .dropDuplicates(["sensor_id"])
     )
-    located = _unit_vectors(located)
+    # One row per sensor: cached, because every round of the search reads it again.
+    located = _unit_vectors(located).persist()
     at_point = Window.partitionBy("latitude", "longitude").orderBy("sensor_id")
     points = located.withColumn("_r", F.row_number().over(at_point)).where(F.col("_r") <= k + 1).drop("_r")
     points = points.select(
@@ -101,7 +102,7 @@ def nearest_sensors(sensors: DataFrame, k: int = 3, initial_side: float | None =
         F.col("latitude").alias("n_lat"),
         F.col("longitude").alias("n_lon"),
         "_x", "_y", "_z",
-    )
+    ).persist()
 
     if initial_side is None:
         ext = located.agg(
@@ -162,7 +163,9 @@ def nearest_sensors(sensors: DataFrame, k: int = 3, initial_side: float | None =
         top = top.persist()
         found.append(top.where(ok))
         done = top.where(ok).select("sensor_id")
-        pending = pending.join(done, "sensor_id", "left_anti")
+        # The work list is checkpointed to the shared folder: each round's plan then starts
+        # from stored rows instead of nesting every earlier round (which doubles per round).
+        pending = pending.join(done, "sensor_id", "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
         side *= 4.0

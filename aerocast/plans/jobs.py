@@ -82,7 +82,8 @@ def run_backfill(sites: DataFrame, history: DataFrame, blocks: DataFrame, places
     spark = sites.sparkSession
     aq_path, wx_path = join_path(tables, "air_quality"), join_path(tables, "weather")
     stored = read_if_exists(spark, aq_path)
-    locations = BF.sensor_locations(sites, places)
+    # Per-sensor and read several times (outcomes, neighbours, attributes): stored once.
+    locations = write_table(BF.sensor_locations(sites, places), join_path(tables, "ingest", "locations_run"))
     daily = BF.station_daily_values(history)
     stored_ids = stored.select("sensor_id").distinct() if stored is not None else None
     outcomes = write_table(BF.sensor_outcomes(locations, daily, stored_ids), join_path(tables, "ingest", "sensors_run"))
