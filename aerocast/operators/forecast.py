@@ -88,30 +88,37 @@ def forecast_recursive(spine: DataFrame, edges: DataFrame, models: DataFrame, le
     a round's windows hold about fifteen rows per sensor; each round's state is
     checkpointed to the shared checkpoint folder to keep the plan short.
     """
-    state = spine.withColumn("predicted_pm25", F.lit(None).cast("double"))
+    scored_cols = ["predicted_pm25", *[f"predicted_{c}" for c in PREDICTED]]
+    state = spine.select("*", *[F.lit(None).cast("double").alias(c) for c in scored_cols])
     state = state.withColumn("value", F.col("pm25")).checkpoint(eager=True)
-    out = None
     for lead in leads:
-        feats = _features_of(state, edges, value="value")
+        feats = _features_of(state.drop(*scored_cols[1:]), edges, value="value")
         day = feats.where(F.col("lead") == lead)
         pred = _score_rows(day, models).withColumnRenamed("predicted_pm25", "_p")
-        row = day.join(pred, ["sensor_id", "date"]).select(
+        upd = day.join(pred, ["sensor_id", "date"]).select(
             "sensor_id",
             "date",
-            F.lit(lead).cast("int").alias("days_before_forecast_day"),
-            F.col("_p").alias("predicted_pm25"),
-            *[F.col(c).alias(f"predicted_{c}") for c in PREDICTED],
-        ).checkpoint(eager=True)
-        out = row if out is None else out.unionByName(row)
-        upd = row.select("sensor_id", "date", F.col("predicted_pm25").alias("_p"))
+            F.col("_p").alias("_predicted_pm25"),
+            *[F.col(c).alias(f"_predicted_{c}") for c in PREDICTED],
+        )
+        # One stored state per round: the scored day's prediction and the features it was
+        # scored on, so the next round and the final rows read the same values.
         state = (
             state.join(upd, ["sensor_id", "date"], "left")
-            .withColumn("predicted_pm25", F.coalesce("_p", "predicted_pm25"))
+            .select(
+                *[c for c in state.columns if c not in scored_cols and c != "value"],
+                *[F.coalesce(F.col(f"_{c}"), F.col(c)).alias(c) for c in scored_cols],
+            )
             .withColumn("value", F.coalesce("pm25", "predicted_pm25"))
-            .drop("_p")
             .checkpoint(eager=True)
         )
-    return out
+    lo, hi = min(leads), max(leads)
+    return state.where(F.col("lead").between(lo, hi) & F.col("predicted_pm25").isNotNull()).select(
+        "sensor_id",
+        "date",
+        F.col("lead").cast("int").alias("days_before_forecast_day"),
+        *scored_cols,
+    )
 
 
 def hindcast_join(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:

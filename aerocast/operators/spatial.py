@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.functions.expressions import EARTH_RADIUS_KM
+from aerocast.session import spread_by
 
 # Configured map box: longitude -17..50, latitude 48..73.
 DEFAULT_BOX = (-17.0, 50.0, 48.0, 73.0)
@@ -128,6 +129,7 @@ def idw_surface(points: DataFrame, grid: Grid, power: float = 2.0, metric: str =
     keyed = pts.join(per_day, "date").withColumn("_block", F.pmod(F.xxhash64("longitude", "latitude", "value"), blocks))
     spread = keyed.select("*", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("_tile"))
     schema = "date date, ix int, iy int, longitude double, latitude double, num double, den double"
+    spread = spread_by(spread, "date", "_block", "_tile")
     partial = spread.groupBy("date", "_block", "_tile").applyInPandas(_tile_kernel(grid, tiles, power, metric, chunk_cells), schema)
     busiest = per_day.agg(F.max("_n")).first()[0] or 0
     if busiest <= block_points:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.operators import boosting as B
+from aerocast.session import spread_by
 from aerocast.sources.feeds import WEATHER_MEASURES
 
 # Named feature sets in search order; each also has the four weather measures first.
@@ -134,7 +135,8 @@ def _fit_kernel(params: B.BoostParams, restarts: int):
 def train_sensor_models(split_rows: DataFrame, params: B.BoostParams = B.BoostParams(), restarts: int = 1) -> DataFrame:
     """Fit boosted trees per (feature set, sensor) on train rows; test metrics per restart."""
     cols = split_rows.select("feature_set", "sensor_id", "date", "features", "label", "split")
-    return cols.groupBy("feature_set", "sensor_id").applyInPandas(_fit_kernel(params, restarts), MODEL_SCHEMA)
+    tasks = spread_by(cols, "feature_set", "sensor_id")
+    return tasks.groupBy("feature_set", "sensor_id").applyInPandas(_fit_kernel(params, restarts), MODEL_SCHEMA)
 
 
 def best_restart(models: DataFrame) -> DataFrame:

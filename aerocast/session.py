@@ -57,3 +57,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
+
+
+def spread_by(df, *keys: str, per_core: int = 2):
+    """Hash-partition `df` by `keys` into a fixed number of partitions for CPU-heavy grouped
+    Python work (model fits, grid tiles).
+
+    Their input is small in bytes, so adaptive execution would merge it into a few tasks;
+    an explicit partition count is kept as is, and a grouping on the same keys reuses
+    this partitioning without another shuffle.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism) * per_core
+    return df.repartition(n, *keys)
