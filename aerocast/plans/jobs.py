@@ -189,6 +189,9 @@ def run_daily_refresh(stored: DataFrame, locations: DataFrame, payloads: DataFra
     """Fill missing sensor-days of the last `days` days from station-feed responses,
     recompute the features of the window and upsert both keyed tables.
 
+    Feed readings count on the day of their own measurement time; failed responses
+    are stored apart with their reason.
+
     Lags count rows, so each sensor's last three stored rows before the window are
     carried in, wherever they lie; rows before the window never change. Feature rows
     missing any engineered feature are kept out of the table and stored apart.
@@ -199,11 +202,11 @@ def run_daily_refresh(stored: DataFrame, locations: DataFrame, payloads: DataFra
     window = series.where(F.col("date").between(F.lit(start), F.lit(as_of)))
     before = series.where(F.col("date") < F.lit(start))
     last3 = FE.last_rows(before, 3)
+    accepted, rejected = FD.feed_ingest(payloads)
+    write_rejects(rejected.withColumn("run_date", F.lit(as_of)), join_path(tables, "quarantine", "feed_responses"))
     feed = (
-        FD.feed_readings(payloads)
-        .where((F.col("status") == "ok") & F.col("pm25").isNotNull() & (F.col("pm25") >= 0))
-        .where(F.col("day").between(F.lit(start), F.lit(as_of)))
-        .select("sensor_id", F.col("day").alias("date"), "pm25")
+        FD.feed_daily_values(accepted)
+        .where(F.col("date").between(F.lit(start), F.lit(as_of)))
         .join(locations.select("sensor_id"), "sensor_id", "left_semi")
     )
     # A stored value wins over a feed value for the same sensor-day.

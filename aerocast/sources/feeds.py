@@ -129,6 +129,24 @@ def feed_ingest(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def feed_daily_values(accepted: DataFrame) -> DataFrame:
+    """(sensor_id, date, pm25): daily values from accepted feed readings (`feed_ingest`).
+
+    A reading belongs to the day of its own measurement time; only a reading without
+    one falls back to the day it was requested. A stale reading therefore lands on its
+    true day instead of filling the request day. Several readings of one sensor-day
+    give their median, as station files report daily medians.
+    """
+    day = F.coalesce(F.to_date("measured_at"), F.col("day"))
+    return (
+        accepted.where(F.col("pm25").isNotNull() & ~F.isnan("pm25") & (F.col("pm25") >= 0))
+        .select("sensor_id", day.alias("date"), "measured_at", "pm25")
+        .distinct()
+        .groupBy("sensor_id", "date")
+        .agg(F.median("pm25").alias("pm25"))
+    )
+
+
 def timed_readings(payloads: DataFrame) -> DataFrame:
     """Every usable station-feed reading with its wall-clock measurement time."""
     r = station_responses(payloads)

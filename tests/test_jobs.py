@@ -68,10 +68,8 @@ def test_daily_refresh_equals_full_recompute(spark, sf0001, scratch):
     series = stored.select("sensor_id", "date", "pm25")
     payloads = spark.read.parquet(os.path.join(sf0001, "feed_payloads.parquet"))
     feed = (
-        FD.feed_readings(payloads)
-        .where((F.col("status") == "ok") & F.col("pm25").isNotNull() & (F.col("pm25") >= 0))
-        .where(F.col("day").between(F.lit(start), F.lit(as_of)))
-        .select("sensor_id", F.col("day").alias("date"), "pm25")
+        FD.feed_daily_values(FD.feed_ingest(payloads)[0])
+        .where(F.col("date").between(F.lit(start), F.lit(as_of)))
         .join(stored.select("sensor_id").distinct(), "sensor_id", "left_semi")
         .join(series, KEY, "left_anti")
     )
@@ -116,3 +114,17 @@ def test_inference_job_forecasts_a_week_of_located_rows(spark, sf0001, loaded):
     assert surfaces.count() == PJ.SURFACE_GRID.n * PJ.SURFACE_GRID.n * surfaces.select("date").distinct().count()
     export = spark.read.json(os.path.join(tables, "export"))
     assert export.count() == fc.count()
+
+
+def test_feed_daily_values_use_the_reading_time(spark):
+    # Made-up accepted feed readings: a stale one, two on one day, one without a time.
+    rows = [
+        (1, dt.date(2024, 12, 30), dt.datetime(2024, 12, 27, 8, 0), 10.0),
+        (1, dt.date(2024, 12, 30), dt.datetime(2024, 12, 30, 8, 0), 20.0),
+        (1, dt.date(2024, 12, 31), dt.datetime(2024, 12, 30, 20, 0), 30.0),
+        (2, dt.date(2024, 12, 31), None, 5.0),
+        (2, dt.date(2024, 12, 30), dt.datetime(2024, 12, 30, 9, 0), float("nan")),
+    ]
+    acc = spark.createDataFrame(rows, "sensor_id bigint, day date, measured_at timestamp_ntz, pm25 double")
+    got = {(r["sensor_id"], r["date"]): r["pm25"] for r in FD.feed_daily_values(acc).collect()}
+    assert got == {(1, dt.date(2024, 12, 27)): 10.0, (1, dt.date(2024, 12, 30)): 25.0, (2, dt.date(2024, 12, 31)): 5.0}
