@@ -63,6 +63,10 @@ def calendar_lag_features(series: DataFrame, column: str = "pm25", lags=(1, 2, 3
     )
 
 
+# Smallest first cube side of the neighbour search, as a chord of the unit sphere (about 6 cm).
+MIN_CUBE_SIDE = 2.0**-27
+
+
 def _unit_vectors(df: DataFrame) -> DataFrame:
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return df.select(
@@ -77,7 +81,8 @@ def _cells(side: float, prefix: str = "") -> list:
     return [F.floor(F.col(f"_{a}") / F.lit(side)).alias(f"{prefix}c{a}") for a in "xyz"]
 
 
-def nearest_sensors(sensors: DataFrame, k: int = 3, initial_side: float | None = None) -> DataFrame:
+def nearest_sensors(sensors: DataFrame, k: int = 3, initial_side: float | None = None,
+                    max_per_cube: int = 256) -> DataFrame:
     """The k nearest other located sensors of each located sensor by great-circle distance.
 
     Ranked by (distance_km, neighbor_id). The search is exact without pairing every
@@ -86,7 +91,9 @@ def nearest_sensors(sensors: DataFrame, k: int = 3, initial_side: float | None =
     and its answer is final once its k-th chord distance is within the side, because
     any point outside those cubes is farther than the side. Unresolved sensors retry
     with a side four times larger. Only the k + 1 lowest ids per exact coordinate can ever
-    be chosen, so a shared coordinate contributes at most k + 1 candidates.
+    be chosen, so a shared coordinate contributes at most k + 1 candidates. The first
+    side shrinks until no cube holds more than `max_per_cube` candidates, so a crowded
+    area starts with small cubes.
     """
     located = (
         sensors.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -122,6 +129,14 @@ def nearest_sensors(sensors: DataFrame, k: int = 3, initial_side: float | None =
             ).where(F.lit(False))
         guess = max(extent, 1e-6) * math.sqrt(k / max(n, 1))
         initial_side = 2.0 ** math.floor(math.log2(max(guess, 2.0**-20)))
+        # The guess assumes even density. Where sensors crowd (one city may hold a large
+        # share of them), shrink the first cube until no cube holds more than
+        # `max_per_cube` candidates, so no sensor is compared with a whole crowd.
+        while initial_side > MIN_CUBE_SIDE:
+            busiest = points.groupBy(*_cells(initial_side)).count().agg(F.max("count")).first()[0] or 0
+            if busiest <= max_per_cube:
+                break
+            initial_side /= 4.0
 
     offsets = F.array(*[
         F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))

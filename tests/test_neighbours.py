@@ -23,8 +23,12 @@ def _haversine(a, b):
     return 2 * 6371.0 * math.asin(min(math.sqrt(h), 1.0))
 
 
-def _brute(k):
-    located = [(s, (la, lo)) for s, la, lo in SITES if la is not None]
+# Made-up crowd: 49 sensors a few hundred metres apart around one city.
+CROWD = [(100 + i * 7 + j, 57.70 + i * 0.003, 11.97 + j * 0.005) for i in range(7) for j in range(7)]
+
+
+def _brute(k, sites=SITES):
+    located = [(s, (la, lo)) for s, la, lo in sites if la is not None]
     out = {}
     for s, p in located:
         cand = sorted((_haversine(p, q), t) for t, q in located if t != s)[:k]
@@ -32,14 +36,16 @@ def _brute(k):
     return out
 
 
-@pytest.mark.parametrize("side", [None, 1e-6, 0.01])
-def test_cell_search_equals_brute_force(spark, side):
-    sites = spark.createDataFrame(SITES, "sensor_id bigint, latitude double, longitude double")
-    got = FE.nearest_sensors(sites, k=3, initial_side=side).collect()
+@pytest.mark.parametrize("side,crowd,per_cube", [(None, False, 256), (1e-6, False, 256), (0.01, False, 256),
+                                                 (None, True, 4), (None, True, 256)])
+def test_cell_search_equals_brute_force(spark, side, crowd, per_cube):
+    rows = SITES + CROWD if crowd else SITES
+    sites = spark.createDataFrame(rows, "sensor_id bigint, latitude double, longitude double")
+    got = FE.nearest_sensors(sites, k=3, initial_side=side, max_per_cube=per_cube).collect()
     by = {}
     for r in sorted(got, key=lambda r: (r["sensor_id"], r["rank"])):
         by.setdefault(r["sensor_id"], []).append((r["neighbor_id"], r["distance_km"]))
-    want = _brute(3)
+    want = _brute(3, rows)
     assert set(by) == set(want)
     for s, pairs in want.items():
         assert [t for t, _ in by[s]] == [t for t, _ in pairs], s
