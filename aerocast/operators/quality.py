@@ -101,6 +101,26 @@ def validation_report(readings: DataFrame, weather: DataFrame) -> DataFrame:
     return readings_rules(readings).unionByName(weather_rules(weather))
 
 
+def weather_coverage(series: DataFrame, weather_keys: DataFrame) -> DataFrame:
+    """Per sensor: days in its reading span (first to last daily value), days with a
+    weather row, days without one and the first of those.
+
+    `weather_keys` holds (sensor_id, date) of every weather row from any source. A
+    sensor's span is bounded by the calendar, so the day list stays small per sensor
+    however many readings it has.
+    """
+    span = series.groupBy("sensor_id").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    days = span.select("sensor_id", F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    have = weather_keys.select("sensor_id", "date").distinct().withColumn("_w", F.lit(True))
+    j = days.join(have, ["sensor_id", "date"], "left")
+    return j.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("span_days"),
+        F.count("_w").alias("weather_days"),
+        F.count_if(F.col("_w").isNull()).alias("missing_days"),
+        F.min(F.when(F.col("_w").isNull(), F.col("date"))).alias("first_missing"),
+    )
+
+
 def require(report: DataFrame, allow: list[str] | None = None) -> None:
     """Raise when a rule outside `allow` fails; the report is a handful of rows."""
     failed = [r["rule"] for r in report.where(~F.col("success")).select("rule").collect() if r["rule"] not in (allow or [])]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators import quality as Q
-from aerocast.plans.sql_common import WEATHER_CTE
+from aerocast.operators import readings as R
+from aerocast.plans.sql_common import SERIES_CTE, WEATHER_CTE
 from aerocast.session import join_path, work_dir
 from aerocast.sources import weather as W
 from aerocast.sources.feeds import WEATHER_MEASURES
@@ -59,6 +60,15 @@ def latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.latest_fetch(read_table(spark, data_dir, "weather_days"))
 
 
+def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the days of its reading span that have no weather from the archive
+    blocks (complete days) or the feed fetches: days a training row would lack weather."""
+    series = R.daily_series(read_table(spark, data_dir, "station_readings"))
+    from_blocks = W.daily_weather_from_blocks(_blocks(spark, data_dir)).select("sensor_id", "date")
+    fetched = read_table(spark, data_dir, "weather_days").select("sensor_id", "date")
+    return Q.weather_coverage(series, from_blocks.unionByName(fetched))
+
+
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.conform_schema(read_table(spark, data_dir, "weather_days"))
 
@@ -134,3 +144,16 @@ UNION ALL SELECT 'weather_precipitation_min', NULL, p_u, p_u = 0 FROM w
 UNION ALL SELECT 'weather_wind_speed_min', NULL, w_u, w_u = 0 FROM w
 UNION ALL SELECT 'weather_unique_key', NULL, dup, dup = 0 FROM k
 UNION ALL SELECT 'weather_row_count', n, CASE WHEN n >= 1 THEN 0 ELSE 1 END, n >= 1 FROM w"""
+
+WEATHER_COVERAGE_GAPS_SQL = "WITH" + SERIES_CTE + "," + STEPS_CTE + """,
+have AS (
+    SELECT DISTINCT sensor_id, CAST(ts AS DATE) AS date FROM complete
+    UNION SELECT DISTINCT sensor_id, date FROM weather_days
+),
+span AS (SELECT sensor_id, min(date) AS lo, max(date) AS hi FROM series GROUP BY sensor_id),
+days AS (SELECT sensor_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT d.sensor_id, count(*) AS span_days, count(h.sensor_id) AS weather_days,
+       count(*) - count(h.sensor_id) AS missing_days,
+       min(d.date) FILTER (WHERE h.sensor_id IS NULL) AS first_missing
+FROM days d LEFT JOIN have h ON h.sensor_id = d.sensor_id AND h.date = d.date
+GROUP BY d.sensor_id"""

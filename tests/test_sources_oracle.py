@@ -22,6 +22,7 @@ CASES = [
     ("keyed_upsert", PW.keyed_upsert_weather, PW.KEYED_UPSERT_SQL, ["sensor_id", "date"]),
     ("conform_schema", PW.conform_schema, PW.CONFORM_SCHEMA_SQL, None),
     ("validation_report", PW.validation_report, PW.VALIDATION_REPORT_SQL, ["rule"]),
+    ("weather_coverage_gaps", PW.weather_coverage_gaps, PW.WEATHER_COVERAGE_GAPS_SQL, ["sensor_id"]),
 ]
 
 
