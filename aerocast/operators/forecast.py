@@ -135,6 +135,29 @@ def hindcast_join(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def persistence_by_lead(series: DataFrame, leads: int = 6) -> DataFrame:
+    """Per sensor and lead L (1..`leads` days): error of the naive forecast that the value
+    of day d holds on day d + L, over calendar days where both values exist.
+
+    The reference point a week-ahead model must beat at each horizon. Each daily row is
+    repeated once per lead and joined to the same sensor's row L days later, so the work
+    is `leads` times the daily series and no window spans a sensor's history.
+    """
+    issued = series.select(
+        "sensor_id", F.explode(F.sequence(F.lit(1), F.lit(leads))).alias("lead"),
+        F.col("date").alias("_from"), F.col("pm25").alias("_p"),
+    ).withColumn("date", F.date_add("_from", F.col("lead")))
+    pairs = issued.join(series.select("sensor_id", "date", "pm25"), ["sensor_id", "date"]).where(
+        F.col("_p").isNotNull() & F.col("pm25").isNotNull()
+    )
+    err = F.col("pm25") - F.col("_p")
+    return pairs.groupBy("sensor_id", F.col("lead").cast("int").alias("lead")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err * err).alias("mse"),
+    )
+
+
 def monitoring_rows(scored: DataFrame, winners: DataFrame, as_of: dt.date, months: int = 18) -> DataFrame:
     """Lead-0 monitoring rows: the last `months` of scored history, with the winning set's features."""
     start = F.add_months(F.lit(as_of), -months)

@@ -75,6 +75,11 @@ def day_ahead_persistence(series: DataFrame) -> DataFrame:
     return series.select("sensor_id", F.date_add("date", 1).alias("date"), F.col("pm25").alias("predicted_pm25"))
 
 
+def persistence_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive-forecast error per sensor for leads of one to six days ahead."""
+    return FC.persistence_by_lead(R.daily_series(read_table(spark, data_dir, "station_readings")))
+
+
 def hindcast_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead forecasts against the next day's observation, for every sensor-day."""
     series = R.daily_series(read_table(spark, data_dir, "station_readings"))
@@ -156,3 +161,11 @@ j AS (SELECT f.sensor_id, CAST(f.date AS DATE) AS date, f.predicted_pm25, s.pm25
 m AS (SELECT sensor_id, count(pm25) AS matched FROM j GROUP BY sensor_id)
 SELECT j.sensor_id, j.date, j.predicted_pm25, j.pm25, j.pm25 - j.predicted_pm25 AS error
 FROM j JOIN m USING (sensor_id) WHERE j.pm25 IS NOT NULL OR m.matched = 0"""
+
+PERSISTENCE_BY_LEAD_SQL = "WITH" + SERIES_CTE + """,
+issued AS (SELECT sensor_id, date AS d0, pm25 AS p, unnest(range(1, 7)) AS lead FROM series)
+SELECT i.sensor_id, CAST(i.lead AS INTEGER) AS lead, count(*) AS pairs, avg(abs(s.pm25 - i.p)) AS mae,
+       avg((s.pm25 - i.p) * (s.pm25 - i.p)) AS mse
+FROM issued i JOIN series s ON s.sensor_id = i.sensor_id AND s.date = i.d0 + CAST(i.lead AS INTEGER)
+WHERE i.p IS NOT NULL AND s.pm25 IS NOT NULL
+GROUP BY i.sensor_id, i.lead"""

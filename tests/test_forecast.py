@@ -13,8 +13,9 @@ from compare import assert_same_rows, duck
 @pytest.mark.parametrize(
     "job,sql,key",
     [(PC.inference_spine, PC.INFERENCE_SPINE_SQL, ["sensor_id", "date"]),
-     (PC.hindcast_join, PC.HINDCAST_JOIN_SQL, ["sensor_id", "date"])],
-    ids=["inference_spine", "hindcast_join"],
+     (PC.hindcast_join, PC.HINDCAST_JOIN_SQL, ["sensor_id", "date"]),
+     (PC.persistence_by_lead, PC.PERSISTENCE_BY_LEAD_SQL, ["sensor_id", "lead"])],
+    ids=["inference_spine", "hindcast_join", "persistence_by_lead"],
 )
 def test_matches_reference_sql(spark, sf001, job, sql, key):
     assert_same_rows(job(spark, sf001), duck(sf001, sql), key)
