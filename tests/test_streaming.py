@@ -29,10 +29,10 @@ def test_odd_tables(spark, data_root, name, job, sql, key):
     assert_same_rows(job(spark, odd), duck(odd, sql), key)
 
 
-def _split_by_arrival(spark, src, dest, parts=4):
-    """Write the readings as one file per arrival quarter, to replay them as micro-batches."""
+def _split_by_arrival(spark, src, dest, parts=4, order=("received_at", "reading_id")):
+    """Write the rows as one file per quarter of `order`, to replay them as micro-batches."""
     df = spark.read.parquet(src)
-    ordered = df.withColumn("_b", F.ntile(parts).over(Window.orderBy("received_at", "reading_id")))
+    ordered = df.withColumn("_b", F.ntile(parts).over(Window.orderBy(*[F.expr(o) for o in order])))
     for b in range(1, parts + 1):
         folder = os.path.join(dest, f"part{b}")
         ordered.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(folder)
@@ -55,3 +55,33 @@ def test_features_across_micro_batches_and_restart(spark, sf0001, scratch):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
         got = S.stream_features(stream, out)
     assert_same_rows(got, duck(sf0001, PS.STREAM_FEATURES_SQL), ["sensor_id", "date"])
+
+
+# Arbitrary order for the weather feed: the newest fetch must win however rows arrive.
+RESTART_CASES = [
+    ("stream_dedup_readings", "station_readings", ("received_at", "reading_id"),
+     S.stream_dedup_readings, PS.STREAM_DEDUP_READINGS_SQL, ["reading_id"]),
+    ("stream_hourly_windows", "station_readings", ("received_at", "reading_id"),
+     S.stream_hourly_windows, PS.STREAM_HOURLY_WINDOWS_SQL, ["sensor_id", "window_start"]),
+    ("stream_weather_upsert", "weather_days", ("xxhash64(sensor_id, date, fetched_at)",),
+     S.stream_weather_upsert, PS.STREAM_WEATHER_UPSERT_SQL, ["sensor_id", "date"]),
+]
+
+
+@pytest.mark.parametrize("name,table,order,job,sql,key", RESTART_CASES, ids=[c[0] for c in RESTART_CASES])
+def test_restart_neither_loses_nor_repeats(spark, sf0001, scratch, name, table, order, job, sql, key):
+    src = os.path.join(sf0001, f"{table}.parquet")
+    staged = os.path.join(scratch, "staged")
+    _split_by_arrival(spark, src, staged, order=order)
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    out = os.path.join(scratch, "out")
+    schema = spark.read.parquet(src).schema
+    # Two runs over one checkpoint: the second sees only the files that arrived since.
+    for batch in (["part1", "part2"], ["part3", "part4"]):
+        for p in batch:
+            os.rename(os.path.join(staged, p + ".parquet"), os.path.join(incoming, p + ".parquet"))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        got = job(stream, out)
+    expected = duck(sf0001, sql)
+    assert_same_rows(got.select(*expected.columns), expected, key)
