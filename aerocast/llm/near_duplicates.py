@@ -9,9 +9,9 @@ Groups of copies never become all their pairs:
 
 - texts with equal shingle sets form one class and take part once;
 - each band bucket compares its members with one hub, its smallest document;
-- two members can still be linked when one of them is not yet in the hub's component. The
-  Jaccard distance is a metric, so only members whose distances from the hub differ by at most
-  the linking distance can be, and only those are compared.
+- two members can still be linked when one of them is not yet in the hub's component. What each
+  keeps of the hub and adds to it bounds what they can have in common, and only pairs that the
+  bounds leave open are compared.
 """
 
 from __future__ import annotations
@@ -78,8 +78,13 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
     return in_batches(docs.select("doc_id", "text"), schema, convert)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(a, b, common, total): intersection and union size of the shingle sets of each pair."""
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each pair of documents with the sizes of both shingle sets and of their intersection.
+
+    `added` holds shingles of b that a lacks: as many, in order of their hashes, as it takes to
+    share one with every set that is linked to b and shares one at all. A linked set has
+    `percent` % of b's shingles in common, of which at most `common` can come from a.
+    """
     both = (
         pairs.select("a", "b")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -87,17 +92,21 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     )
 
     def convert(columns: dict) -> dict:
-        common, total, known = [], [], (None, None)
+        out = {"a": columns["a"], "b": columns["b"], "size_a": [], "size_b": [], "common": [], "added": []}
+        known = (None, None)
         for x, y in zip(columns["text_a"], columns["text_b"]):
             if x != known[0]:
                 known = (x, shingle_set(x, words))
             one, two = known[1], shingle_set(y, words)
-            common.append(len(np.intersect1d(one, two, assume_unique=True)))
-            total.append(len(one) + len(two) - common[-1])
-        return {"a": columns["a"], "b": columns["b"], "common": common, "total": total}
+            own = np.setdiff1d(two, one, assume_unique=True)
+            common = len(two) - len(own)
+            shared = max(1, -(-percent * len(two) // 100) - common)
+            out["size_a"].append(len(one)), out["size_b"].append(len(two)), out["common"].append(common)
+            out["added"].append(as_signed(own[: max(0, len(own) - shared + 1)]))
+        return out
 
     kind = dict(pairs.dtypes)["a"]
-    return in_batches(both, f"a {kind}, b {kind}, common bigint, total bigint", convert)
+    return in_batches(both, f"a {kind}, b {kind}, size_a bigint, size_b bigint, common bigint, added array<bigint>", convert)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -128,8 +137,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     candidates = crowded.select(F.col("member").alias("doc_id")).distinct()
     texts = stored(docs.select("doc_id", "text").join(candidates, "doc_id").distinct(), "candidate-texts")
     spokes = crowded.where("member > hub").select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct()
-    measured = stored(_compared(spokes, texts, words), "hub-similarities")
-    linked = F.col("common") * 100 >= F.col("total") * percent
+    measured = stored(_compared(spokes, texts, words, percent), "hub-similarities")
+    linked = F.col("common") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("common")) * percent
     one_id = (
         described.where("doc_id is not null and n_shingles > 0").select("doc_id", "set_1", "set_2")
         .join(classes.select("set_1", "set_2", "member"), ["set_1", "set_2"]).where("doc_id != member")
@@ -137,8 +146,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     groups = stored(components(measured.where(linked).select("a", "b")), "hub-components")
 
-    rest = _unsettled(crowded, measured, groups, percent)
-    more = _compared(rest, texts, words).where(linked).select("a", "b")
+    rest = stored(_unsettled(measured, groups, percent), "open-pairs")
+    more = _compared(rest, texts, words, percent).where(linked).select("a", "b")
     star = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
     final = stored(components(star.unionByName(more).unionByName(one_id)), "near-duplicate-components")
     return (
@@ -149,30 +158,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _unsettled(crowded: DataFrame, measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that the comparisons with its hub leave open."""
-    reach = 1 - percent / 100
-    named = groups.select(F.col("node").alias("member"), F.col("component").alias("member_group"))
-    hub_named = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-    spokes = (
-        measured.select(F.col("a").alias("hub"), F.col("b").alias("member"), (1 - F.col("common") / F.col("total")).alias("far"))
+def _unsettled(measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs around one hub that the comparisons with it leave open.
+
+    x is not in the component that most of the hub's members are in, y is in another one than x.
+    The hub shares c(x) and c(y) shingles with them. Without a shingle that both add to the hub's,
+    they have at most min(c(x), c(y)) in common; only where that can reach the link are all pairs
+    looked at, and everywhere else an added shingle must bring them together. A pair with several
+    hubs is judged at the smallest.
+    """
+    named = groups.select(F.col("node").alias("member"), F.col("component").alias("own_part"))
+    around = (
+        measured.select(F.col("a").alias("hub"), F.col("b").alias("member"), F.col("size_b").alias("size"), "common", "added")
         .join(named, "member", "left")
-        .join(hub_named, "hub", "left")
-        .select("hub", "member", "far", F.coalesce("member_group", "member").alias("part"), F.coalesce("hub_group", "hub").alias("hub_part"))
+        .withColumn("part", F.coalesce("own_part", "member"))
     )
-    # A hub whose members all share its component has nothing open.
-    apart = spokes.where("part != hub_part").select("hub").distinct()
-    spread = stored(
-        crowded.join(apart, "hub").where("member > hub").join(spokes, ["hub", "member"])
-        .withColumn("ring", F.floor(F.col("far") / reach)),
-        "open-buckets",
+    parts = around.groupBy("hub", "part").count().groupBy("hub").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
+    split = parts.where("parts > 1").select("hub", "main")
+    # A member has at most one hub per band.
+    hubs = measured.groupBy(F.col("b").alias("member")).agg(F.collect_set("a").alias("hubs"))
+    y = stored(
+        around.join(split, "hub").join(hubs, "member")
+        .select("hub", "member", "size", "common", "added", "part", "hubs", (F.col("part") != F.col("main")).alias("apart")),
+        "open-hubs",
     )
-    x = spread.where("part != hub_part").withColumn("near", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])))
-    x = x.select("bucket", F.col("near").alias("ring"), *[F.col(c).alias(f"x_{c}") for c in ("member", "far", "part", "size")])
-    close = F.abs(F.col("x_far") - F.col("far")) <= reach + 1e-9
-    sized = (F.least("x_size", "size") * 100 >= F.greatest("x_size", "size") * percent) & (F.col("x_part") != F.col("part"))
-    return (
-        x.join(spread, ["bucket", "ring"]).where(close & sized)
-        .select(F.least("x_member", "member").alias("a"), F.greatest("x_member", "member").alias("b"))
-        .distinct()
+    x = y.where("apart").select("hub", *[F.col(c).alias(f"x_{c}") for c in ("member", "size", "common", "added", "part", "hubs")])
+    pair = [F.least("x_member", "member").alias("a"), F.greatest("x_member", "member").alias("b")]
+
+    def possible(common: F.Column) -> F.Column:
+        return common * 100 >= (F.col("x_size") + F.col("size") - common) * percent
+
+    differ = (F.col("x_part") != F.col("part")) & (F.array_min(F.array_intersect("x_hubs", "hubs")) == F.col("hub"))
+    kept_only = x.drop("x_added").join(y.drop("added"), "hub").where(differ & possible(F.least("x_common", "common"))).select(*pair)
+    meeting = (
+        x.withColumn("shingle", F.explode("x_added")).drop("x_added")
+        .join(y.withColumn("shingle", F.explode("added")).drop("added"), ["hub", "shingle"])
+        .where(differ & possible(F.least("x_size", "size")))
+        .select(*pair)
     )
+    return kept_only.unionByName(meeting).distinct()
