@@ -59,3 +59,15 @@ def identified(docs: DataFrame) -> DataFrame:
         return docs.select(F.col("doc_id").cast("long").alias("row"), "doc_id", "text")
     ordered = docs.distinct().orderBy(F.col("doc_id").asc_nulls_last(), "text")
     return stored(ordered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-documents")
+
+
+def balanced_sample(rows: DataFrame, by: str, key: str, most: int) -> DataFrame:
+    """About `most` rows for each value of `by`, which has few values; all rows of smaller groups.
+
+    Rows are chosen by a hash of `key`, so reruns and other partitionings choose the same ones.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(by).count().collect()}
+    share = F.lit(0.0)
+    for value, n in counts.items():
+        share = F.when(F.col(by).eqNullSafe(F.lit(value)), F.lit(most / n)).otherwise(share)
+    return rows.where(F.xxhash64(F.lit("sample"), key).bitwiseAND(F.lit((1 << 31) - 1)) < share * (1 << 31))
