@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.llm import language_id, toxicity
+from aerocast.llm.decontamination import contaminated
+from aerocast.llm.licence_scan import scan_licences
 from aerocast.llm.near_duplicates import near_duplicates
+from aerocast.llm.quality_rules import mask, passes, rule_ledger
 from aerocast.llm.repeated_passages import remove_repeats
-from aerocast.llm.tables import landed
+from aerocast.llm.source_mixing import mix_sources
+from aerocast.llm.tables import document_part, landed
+from aerocast.llm.token_counts import count_tokens
+
+TOXIC_FROM = 0.3  # score from which on a document counts as toxic
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +25,52 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(landed(spark, data_dir, "documents"), words=2, percent=80)
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document under the vocabulary in $TOKENIZER_DIR."""
+    return count_tokens(landed(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of each document."""
+    return scan_licences(landed(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that 100-byte strings repeat from earlier text, and a digest of the rest."""
     cut = remove_repeats(landed(spark, data_dir, "documents"), length=100)
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements of each document and the verdicts of the base and the first full policy."""
+    ledger = rule_ledger(landed(spark, data_dir, "documents"))
+    verdicts = ledger.withColumn("base_failed", F.col("failed").bitwiseAND(F.lit(mask("base"))) != 0).withColumn("kept", passes("v1"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item and the share of it that they hold."""
+    return contaminated(landed(spark, data_dir, "documents"), landed(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from three quarters of the labelled ones."""
+    docs = landed(spark, data_dir, "documents")
+    model = toxicity.train_on(docs.where(document_part("doc_id", 4) != 2), landed(spark, data_dir, "labels"))
+    scored = toxicity.tag_toxicity(docs, model)
+    return scored.select(
+        "doc_id", (document_part("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "spans"
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix by weights 1, 2, 3 over the sources takes from each document."""
+    return mix_sources(landed(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of those whose language is known."""
+    docs = landed(spark, data_dir, "documents")
+    network = language_id.train_on(docs.where(document_part("doc_id", 4) != 2))
+    found = language_id.identify_languages(docs, network)
+    return found.select("doc_id", (document_part("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
