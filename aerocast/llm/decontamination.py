@@ -26,6 +26,15 @@ MISMATCH = GAP = 1.0  # costs; a matching word scores 1
 _TOGETHER = 512  # alignments computed at a time
 
 
+# ASCII punctuation separates words, so copies with other marks or decorations match.
+_PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+
+
+def _words(text: str | None) -> np.ndarray:
+    """Hashes of a text's words without case and punctuation."""
+    return word_hashes(encoded(text and text.lower()).translate(_PLAIN))
+
+
 @dataclass
 class Items:
     """Parts of benchmark items with their seeds, sorted by hash."""
@@ -41,7 +50,7 @@ def cut_items(rows: list[tuple]) -> Items:
     """Parts and all n-grams of (item_id, text) rows; items under SEED_WORDS words have none."""
     ids, parts = [], []
     for item, text in rows:
-        words = word_hashes(encoded(text, lower=True))
+        words = _words(text)
         for part in np.array_split(words, max(1, -(-len(words) // PART))):
             if len(part) >= SEED_WORDS:
                 ids.append(item), parts.append(part)
@@ -87,7 +96,7 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
 
 def _matches(text: str | None, items: Items) -> list[tuple[int, int, np.ndarray]]:
     """(part, first word, passage) wherever a seed of a part occurs in a text."""
-    words = word_hashes(encoded(text, lower=True))
+    words = _words(text)
     if len(words) < SEED_WORDS or not len(items.seeds):
         return []
     grams = shingle_hashes(words, SEED_WORDS)
@@ -139,7 +148,7 @@ def _document_counts(texts: DataFrame, items: Items) -> dict[int, int]:
         counts = np.zeros(len(seeds), np.int64)
         for batch in batches if len(seeds) else ():
             for text in batch.column(0):
-                grams = shingle_hashes(word_hashes(encoded(text.as_py(), lower=True)), SEED_WORDS)
+                grams = shingle_hashes(_words(text.as_py()), SEED_WORDS)
                 at = np.minimum(np.searchsorted(seeds, grams), len(seeds) - 1)
                 counts[np.unique(at[seeds[at] == grams])] += 1
         hit = np.flatnonzero(counts)
