@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.tables import as_signed, in_batches
+from aerocast.llm.tables import as_signed, filtered, in_batches
 from aerocast.llm.text import encoded, shingle_hashes, word_hashes
 
 SEED_WORDS = 3
@@ -125,18 +125,37 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> D
     where that passage ends. Null, empty and short texts match nothing, nor do items with fewer than
     SEED_WORDS words. Repeated documents and items give one row. A null id stays null.
     """
-    spark = docs.sparkSession
-    texts, items = docs.select("doc_id", "text"), benchmark.select("item_id", "text").where("text is not null").distinct()
-    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
+    texts = docs.select("doc_id", "text")
     pair = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, similarity double, last_word long"
-    found = spark.createDataFrame([], pair)
+    found = docs.sparkSession.createDataFrame([], pair)
+    for items in _blocks(texts, benchmark):
+        found = found.unionByName(_aligned(texts, items, least, pair))
+    best = F.max(F.struct("similarity", "last_word")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", "best.last_word")
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
+    """The rows of `docs`, all columns as they are, that hold less than `least` of every benchmark item."""
+    kept = docs
+    for items in _blocks(docs, benchmark):
+        sent = docs.sparkSession.sparkContext.broadcast(items)
+
+        def clean(texts: list, sent=sent) -> list:
+            hit = {place for place, *_ in _alignments(texts, sent.value, least)}
+            return [i not in hit for i in range(len(texts))]
+
+        kept = filtered(kept, clean)
+    return kept
+
+
+def _blocks(texts: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark's items with their seeds, some BLOCK_BYTES of text at a time."""
+    items = benchmark.select("item_id", "text").where("text is not null").distinct()
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         every = cut_items(sorted(map(tuple, rows), key=repr))
-        seeds = rarer_half(every, _document_counts(texts, every))
-        found = found.unionByName(_aligned(texts, seeds, least, pair))
-    best = F.max(F.struct("similarity", "last_word")).alias("best")
-    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", "best.last_word")
+        yield rarer_half(every, _document_counts(texts, every))
 
 
 def _document_counts(texts: DataFrame, items: Items) -> dict[int, int]:
@@ -158,28 +177,25 @@ def _document_counts(texts: DataFrame, items: Items) -> dict[int, int]:
     return dict(map(tuple, counted.collect()))
 
 
+def _alignments(texts: list[str | None], items: Items, least: float) -> Iterator[tuple]:
+    """(place of the text, item, similarity, last word) of each passage that holds `least` of a part."""
+    matches = [(i, match) for i, text in enumerate(texts) for match in _matches(text, items)]
+    for at in range(0, len(matches), _TOGETHER):
+        now = matches[at : at + _TOGETHER]
+        best, end = align([items.words[m[0]] for _, m in now], [m[2] for _, m in now])
+        for (i, (part, start, _)), score, last in zip(now, best, end):
+            if (share := score / len(items.words[part])) >= least:
+                yield i, items.ids[part], float(share), start + int(last)
+
+
 def _aligned(texts: DataFrame, items: Items, least: float, schema: str) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(items)
 
     def convert(columns: dict) -> dict:
-        own, out = sent.value, {"doc_id": [], "item_id": [], "similarity": [], "last_word": []}
-        waiting = []
-
-        def score() -> None:
-            best, end = align([own.words[m[0]] for _, m in waiting], [m[2] for _, m in waiting])
-            for (doc, (part, start, _)), s, e in zip(waiting, best, end):
-                if (share := s / len(own.words[part])) >= least:
-                    out["doc_id"].append(doc), out["item_id"].append(own.ids[part])
-                    out["similarity"].append(float(share)), out["last_word"].append(start + int(e))
-            waiting.clear()
-
-        for doc, text in zip(columns["doc_id"], columns["text"]):
-            for match in _matches(text, own):
-                waiting.append((doc, match))
-                if len(waiting) == _TOGETHER:
-                    score()
-        if waiting:
-            score()
-        return out
+        found = list(_alignments(columns["text"], sent.value, least))
+        return {
+            "doc_id": [columns["doc_id"][i] for i, *_ in found], "item_id": [f[1] for f in found],
+            "similarity": [f[2] for f in found], "last_word": [f[3] for f in found],
+        }
 
     return in_batches(texts, schema, convert)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.llm.components import components
@@ -197,3 +197,19 @@ def _unsettled(measured: DataFrame, groups: DataFrame, percent: int) -> DataFram
         .select(*pair)
     )
     return kept_only.unionByName(meeting).distinct()
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """`docs`, all columns as they are, with one document of each near-duplicate component.
+
+    The smallest doc_id stays, and of several rows under it the first by text. Rows without a doc_id
+    stay.
+    """
+    found = near_duplicates(docs, words, percent)
+    kept = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    first = Window.partitionBy("doc_id").orderBy("text")
+    numbered = kept.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("document"), F.row_number().over(first).alias("number"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(numbered.where("number = 1").select("document.*"))

@@ -65,7 +65,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix by weights 1, 2, 3 over the sources takes from each document."""
-    return mix_sources(landed(spark, data_dir, "documents"))
+    return mix_sources(landed(spark, data_dir, "documents")).drop("order")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -234,26 +234,56 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     equal in doc_id and text are one document; a null doc_id comes after all others, and different
     texts under one doc_id are ordered by text.
     """
-    docs = identified(docs)
-    ranges = repeated_ranges(docs, length).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    joined = docs.join(ranges, "row", "left").select("doc_id", "text", "ranges")
+    docs = _with_ranges(identified(docs), length).select("doc_id", "text", "ranges")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_bytes, removed, spans, kept = [], [], [], []
-            for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
-                data, parts, at, gone, runs = encoded(text), [], 0, 0, 0
-                for start, stop in sorted((x["start"], x["stop"]) for x in ranges or ()):
-                    if start > at or not runs:
-                        parts.append(data[at:start])
-                        runs, gone, at = runs + 1, gone + stop - start, stop
-                    elif stop > at:
-                        gone, at = gone + stop - at, stop
-                n_bytes.append(len(data)), removed.append(gone), spans.append(runs), kept.append(b"".join([*parts, data[at:]]))
+            cut = [_without(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist())]
+            numbers = [pa.array([c[i] for c in cut], pa.int64()) for i in range(3)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [batch.column("doc_id"), *numbers, pa.array([c[3] for c in cut], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
     kind = dict(docs.dtypes)["doc_id"]
-    return joined.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def _with_ranges(docs: DataFrame, length: int) -> DataFrame:
+    ranges = repeated_ranges(docs, length).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    return docs.join(ranges, "row", "left")
+
+
+def _without(text: str | None, ranges: list[dict] | None) -> tuple[int, int, int, bytes]:
+    """Bytes of a text, bytes and runs removed from it, and what is left."""
+    data, parts, at, gone, runs = encoded(text), [], 0, 0, 0
+    for start, stop in sorted((x["start"], x["stop"]) for x in ranges or ()):
+        if start > at or not runs:
+            parts.append(data[at:start])
+            runs, gone, at = runs + 1, gone + stop - start, stop
+        elif stop > at:
+            gone, at = gone + stop - at, stop
+    return len(data), gone, runs, b"".join([*parts, data[at:]])
+
+
+def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """`docs` with repeated passages cut from their texts and `n_chars`, if there, counted again.
+
+    Other columns stay as they are. Characters of which a cut takes some bytes go whole. Documents
+    left without a word by the cuts go; those that lost nothing stay as they are. Repeated rows
+    count as later documents.
+    """
+    found = _with_ranges(identified(docs, others=True), length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keep = [], []
+            for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
+                texts.append(_without(text, ranges)[3].decode("utf-8", "ignore") if ranges else text)
+                keep.append(not ranges or bool(texts[-1].strip()))
+            columns = [batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("others")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "others"]).filter(pa.array(keep, pa.bool_()))
+
+    kept = found.select("doc_id", "text", "ranges", "others").mapInArrow(run, found.select("doc_id", "text", "others").schema)
+    size = F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": size}
+    return kept.select(*[columns.get(c, F.col("others")[c]).alias(c) for c in docs.columns])

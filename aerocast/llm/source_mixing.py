@@ -92,6 +92,11 @@ def schedule(sources: DataFrame) -> DataFrame:
     )
 
 
+def document_order(seed: int = 0) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def mix_sources(docs: DataFrame, weight: Column | None = None, most: int = 3, seed: int = 0) -> DataFrame:
     """How many words of each document a mix of the whole collection's size takes.
 
@@ -103,13 +108,13 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, most: int = 3, se
         seed: of the order in which documents follow one another.
 
     Returns one row per distinct document: doc_id, source, size (words), source_size, target and
-    taken, repeats counted. A source gives exactly its target, rounded up to a whole word. Texts
+    taken, repeats counted, and order, by which `document_order(seed)` finds the document. A source gives exactly its target, rounded up to a whole word. Texts
     without words, null ones included, have size 0 and nothing is taken from them. A null source is
     a source of its own. Rows equal in all three columns are one document.
     """
     key = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-"))
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", "source", key.alias("key"), words.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"))
+    rows = docs.select("doc_id", "source", key.alias("key"), words.alias("size"), document_order(seed).alias("order"))
     sizes = stored(rows.distinct(), "document-sizes")
     targets = source_targets(sizes, cyclic_weight() if weight is None else weight, most)
     blocks, rest = F.ceil(F.col("source_size") / BLOCK), F.ceil("target") % F.col("source_size")
@@ -136,4 +141,11 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, most: int = 3, se
     read = spans.join(drawn, ["key", "block"]).select(*document, (F.greatest(shared, F.lit(0)) * F.col("times")).cast("long").alias("taken"))
     taken = read.unionByName(sizes.select(*document, F.lit(0).cast("long").alias("taken"))).groupBy(*document).agg(F.sum("taken").alias("taken"))
     targets = sources.select("key", "source_size", "target")
-    return taken.join(targets, "key").select("doc_id", "source", "size", "source_size", "target", "taken")
+    return taken.join(targets, "key").select("doc_id", "source", "size", "source_size", "target", "taken", "order")
+
+
+def mixed_documents(docs: DataFrame, weight: Column | None = None, most: int = 3, seed: int = 0) -> DataFrame:
+    """The documents that a mix takes, all columns as they are, with `taken`, the words it takes from
+    each, repeats counted. A column of that name is replaced."""
+    taken = mix_sources(docs, weight, most, seed).where("taken > 0").select(F.col("order").alias("_order"), "taken").dropDuplicates(["_order"])
+    return docs.drop("taken").withColumn("_order", document_order(seed)).join(taken, "_order").drop("_order")

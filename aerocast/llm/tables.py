@@ -37,6 +37,16 @@ def in_batches(df: DataFrame, schema: str, convert: Callable[[dict[str, list]],
     return df.mapInArrow(run, target)
 
 
+def filtered(docs: DataFrame, keep: Callable[[list], list]) -> DataFrame:
+    """The rows of `docs`, all columns as they are, for whose texts `keep` gives true."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep(batch.column("text").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_part(key: str, parts: int) -> F.Column:
     """Remainder of the CRC-32 of a document number's text: a stable split into `parts`."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
@@ -47,18 +57,24 @@ def as_signed(h: np.ndarray) -> np.ndarray:
     return np.asarray(h, np.uint64).view(np.int64)
 
 
-def identified(docs: DataFrame) -> DataFrame:
+def identified(docs: DataFrame, others: bool = False) -> DataFrame:
     """(row, doc_id, text): every distinct document with a number of its own, in order of doc_id.
 
     Normally that number is doc_id itself. Only where doc_ids are missing or repeated are the
     documents sorted by doc_id (nulls last) and text and numbered in that order; rows equal in both
-    columns then count as one document.
+    columns then count as one document. With `others`, every row counts, and its other columns come
+    along as one struct of that name.
     """
-    docs = docs.select("doc_id", "text")
+    if others:
+        rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+        docs = docs.select("doc_id", "text", F.struct(*rest, F.lit(0).alias("_")).alias("others"))
+    else:
+        docs = docs.select("doc_id", "text")
+    more = ["others"] if others else []
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        return docs.select(F.col("doc_id").cast("long").alias("row"), "doc_id", "text")
-    ordered = docs.distinct().orderBy(F.col("doc_id").asc_nulls_last(), "text")
-    return stored(ordered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-documents")
+        return docs.select(F.col("doc_id").cast("long").alias("row"), "doc_id", "text", *more)
+    ordered = (docs if others else docs.distinct()).orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    return stored(ordered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", *more), "numbered-documents")
 
 
 def balanced_sample(rows: DataFrame, by: str, key: str, most: int) -> DataFrame:

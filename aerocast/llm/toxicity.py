@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.tables import balanced_sample, in_batches
+from aerocast.llm.tables import balanced_sample, filtered, in_batches
 from aerocast.llm.text import encoded, slice_hashes, word_spans
 
 PER_LABEL = 1500  # training texts with each label
@@ -187,6 +187,26 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train([r.text for r in rows], [r.toxic for r in rows])
 
 
+def tagged(texts: list[str | None], m: ToxicityModel) -> tuple[list[float], list[list[dict]]]:
+    """Score and toxic spans of each text."""
+    evidence, places = [np.empty(0, np.float32)], []
+    for text in texts:
+        slots, start, stop = features(encoded(text, lower=True))
+        evidence.append(m.evidence(slots)), places.append((start, stop))
+    lengths = np.array([len(start) for start, _ in places], np.int64)
+    p = marginals(np.concatenate(evidence), lengths, m.steps)
+    scores, spans, at = [], [], 0
+    for start, stop in places:
+        own = p[at : at + len(start)]
+        at += len(start)
+        scores.append(m.score(own))
+        hit = np.flatnonzero(own > 0.5)
+        first = np.append(True, np.diff(hit) > 1)[: len(hit)]
+        last = np.append(first[1:], True)[: len(hit)]
+        spans.append([{"start": int(a), "stop": int(b)} for a, b in zip(start[hit[first]], stop[hit[last]])])
+    return scores, spans
+
+
 def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: doc_id, score (0 to 1) and spans, the byte offsets of toxic words.
 
@@ -197,22 +217,14 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)  # SLOTS weights, whatever the data's size
 
     def convert(columns: dict) -> dict:
-        m, evidence, places = sent.value, [np.empty(0, np.float32)], []
-        for text in columns["text"]:
-            slots, start, stop = features(encoded(text, lower=True))
-            evidence.append(m.evidence(slots)), places.append((start, stop))
-        lengths = np.array([len(start) for start, _ in places], np.int64)
-        p = marginals(np.concatenate(evidence), lengths, m.steps)
-        scores, spans, at = [], [], 0
-        for start, stop in places:
-            own = p[at : at + len(start)]
-            at += len(start)
-            scores.append(m.score(own))
-            hit = np.flatnonzero(own > 0.5)
-            first = np.append(True, np.diff(hit) > 1)[: len(hit)]
-            last = np.append(first[1:], True)[: len(hit)]
-            spans.append([{"start": int(a), "stop": int(b)} for a, b in zip(start[hit[first]], stop[hit[last]])])
+        scores, spans = tagged(columns["text"], sent.value)
         return {"doc_id": columns["doc_id"], "score": scores, "spans": spans}
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, score double, spans array<struct<start:int,stop:int>>"
     return in_batches(docs.select("doc_id", "text"), schema, convert)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, least: float) -> DataFrame:
+    """The rows of `docs`, all columns as they are, whose texts score below `least`."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    return filtered(docs, lambda texts: [score < least for score in tagged(texts, sent.value)[0]])
