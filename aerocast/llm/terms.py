@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from aerocast.llm.text import encoded
 
-COMMON = 1 << 18  # terms sent to every task
-COMMON_BYTES = 24  # longest of them, so the table stays below 10 MB
+COMMON = 1 << 17  # terms sent to every task
+COMMON_BYTES = 24  # longest of them, so the table stays below 8 MB
 _HELD = 1 << 18  # distinct terms counted before a task hands them on
 
 Split = Callable[[bytes], list[bytes]]
@@ -40,6 +40,22 @@ def term_counts(docs: DataFrame, split: Split, lower: bool = False) -> DataFrame
     return docs.select("text").mapInArrow(run, "term binary, uses long").groupBy("term").agg(F.sum("uses").alias("uses"))
 
 
+def common_terms(table: DataFrame) -> DataFrame:
+    """The most used terms of a stored `table` with `term` and `uses`: at most COMMON, none long.
+
+    They are cut at a number of uses, counted in steps of an eighth of a power of two, so no task
+    sends more than is kept.
+    """
+    short = table.where(F.length("term") <= COMMON_BYTES).withColumn("step", F.floor(F.log2("uses") * 8))
+    total, least = 0, None
+    for step, n in sorted((r[0], r[1]) for r in short.groupBy("step").count().collect())[::-1]:
+        total += n
+        if total > COMMON:
+            break
+        least = step
+    return short.where(F.lit(False) if least is None else F.col("step") >= least).drop("step")
+
+
 def sums_per_document(docs: DataFrame, split: Split, table: DataFrame, missing: dict[str, float], lower: bool = False) -> DataFrame:
     """(row, n_terms, one sum per value): each occurrence of a term adds the term's values.
 
@@ -49,11 +65,11 @@ def sums_per_document(docs: DataFrame, split: Split, table: DataFrame, missing:
         missing: value columns, each with the value of a term that the table lacks.
     """
     names = list(missing)
-    top = table.where(F.length("term") <= COMMON_BYTES).orderBy(F.desc("uses"), "term").limit(COMMON)
-    known = docs.sparkSession.sparkContext.broadcast({bytes(r[0]): tuple(map(float, r[1:])) for r in top.select("term", *names).collect()})
+    known = docs.sparkSession.sparkContext.broadcast(common_terms(table).select("term", *(F.col(c).cast("double") for c in names)).toArrow())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = known.value
+        terms, *values = (c.to_pylist() for c in known.value.columns)
+        common = dict(zip(terms, zip(*values)))
         for batch in batches:
             rows, terms, uses, n_terms, sums = [], [], [], [], [[] for _ in names]
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
