@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerocast.llm import language_id, toxicity
 from aerocast.llm.decontamination import contaminated
+from aerocast.llm.language_model import score_texts
 from aerocast.llm.licence_scan import scan_licences
 from aerocast.llm.near_duplicates import near_duplicates
 from aerocast.llm.quality_rules import mask, passes, rule_ledger
@@ -74,3 +75,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language_id.train_on(docs.where(document_part("doc_id", 4) != 2))
     found = language_id.identify_languages(docs, network)
     return found.select("doc_id", (document_part("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each document under a model of four fifths of them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return score_texts(landed(spark, data_dir, "documents"), document_part("doc_id", 5) == 1, path)
