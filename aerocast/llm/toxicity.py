@@ -22,7 +22,8 @@ TRAIN_CHARS = 20_000  # longest text that may become a training text
 BEGINNINGS = (3, 4, 5, 6, 8)  # bytes of a word's beginnings that are features beside the word
 SLOTS = 1 << 18  # feature weights
 CHAIN = 64  # words tagged as one sequence; a longer text is several
-_ROWS = 1 << 14  # sequences tagged at a time
+_ROWS = 1 << 11  # sequences tagged at a time
+_TEXTS = 256  # texts tagged at a time
 _PIECE = 1 << 20  # bytes of a text whose words are described at a time
 
 
@@ -66,8 +67,8 @@ def document_evidence(marginals: np.ndarray) -> float:
     return float(np.log1p(np.square(marginals, dtype=np.float64).sum()))
 
 
-def forward_backward(evidence: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic state for each word, and expected transitions.
+def forward_backward(evidence: np.ndarray, steps: np.ndarray, transitions: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Probability of the toxic state for each word, and expected transitions if asked for.
 
     Args:
         evidence: log potential of the toxic state, one column per sequence.
@@ -90,6 +91,8 @@ def forward_backward(evidence: np.ndarray, steps: np.ndarray) -> tuple[np.ndarra
         after[t, 0], after[t, 1] = a / total, b / total
     joint = before * after
     marginal = joint[:, 1] / joint.sum(axis=1)
+    if not transitions:
+        return marginal, None
     ahead = np.stack([after[1:, 0], after[1:, 1] * toxic[1:]], axis=1)
     pair = before[:-1, :, None] * go[None, :, :, None] * ahead[:, None]
     return marginal, (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
@@ -161,7 +164,7 @@ def _descend(model: ToxicityModel, x: np.ndarray, y: np.ndarray, rounds: int, rn
         order = rng.permutation(len(x))
         for at in range(0, len(order), 64):
             slots, tags = x[order[at : at + 64]], y[order[at : at + 64]]
-            expected, pairs = forward_backward(model.evidence(slots.reshape(-1, slots.shape[2])).reshape(tags.shape).T.copy(), model.steps)
+            expected, pairs = forward_backward(model.evidence(slots.reshape(-1, slots.shape[2])).reshape(tags.shape).T.copy(), model.steps, transitions=True)
             error = expected.T - tags
             gradient = np.zeros(SLOTS, np.float32)
             np.add.at(gradient, slots, np.broadcast_to(error[:, :, None], slots.shape))
@@ -189,6 +192,15 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def tagged(texts: list[str | None], m: ToxicityModel) -> tuple[list[float], list[list[dict]]]:
     """Score and toxic spans of each text."""
+    scores, spans = [], []
+    for at in range(0, len(texts), _TEXTS):
+        some = _tagged(texts[at : at + _TEXTS], m)
+        scores += some[0]
+        spans += some[1]
+    return scores, spans
+
+
+def _tagged(texts: list[str | None], m: ToxicityModel) -> tuple[list[float], list[list[dict]]]:
     evidence, places = [np.empty(0, np.float32)], []
     for text in texts:
         slots, start, stop = features(encoded(text, lower=True))
