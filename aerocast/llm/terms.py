@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import compress, repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,20 +70,22 @@ def sums_per_document(docs: DataFrame, split: Split, table: DataFrame, missing:
     known = docs.sparkSession.sparkContext.broadcast(common_terms(table).select("term", *(F.col(c).cast("double") for c in names)).toArrow())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, *values = (c.to_pylist() for c in known.value.columns)
-        common = dict(zip(terms, zip(*values)))
+        terms, *columns = known.value.columns
+        place = {term: i for i, term in enumerate(terms.to_pylist())}.get
+        values = np.stack([c.to_numpy() for c in columns])
         for batch in batches:
             rows, terms, uses, n_terms, sums = [], [], [], [], [[] for _ in names]
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = split(encoded(text.as_py(), lower))
-                own, total = Counter(words), [0.0] * len(names)
-                for term, n in own.items():
-                    values = common.get(term)
-                    if values is None:
-                        rows.append(row), terms.append(term), uses.append(n), n_terms.append(0)
-                    else:
-                        for i, v in enumerate(values):
-                            total[i] += n * v
+                own = Counter(words)
+                at = np.fromiter(map(place, own, repeat(-1)), np.int64, len(own))
+                n = np.fromiter(own.values(), np.int64, len(own))
+                total = (values[:, at[at >= 0]] * n[at >= 0]).sum(axis=1).tolist()
+                open_ = (at < 0).tolist()
+                rows += [row] * sum(open_)
+                terms += compress(own, open_)
+                uses += n[at < 0].tolist()
+                n_terms += [0] * (len(rows) - len(n_terms))
                 # The sums so far travel with a term that no text holds.
                 for column, v in zip(sums, total):
                     column.extend([0.0] * (len(rows) - len(column))), column.append(v)
