@@ -68,9 +68,14 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without surrounding white space, tabs and line ends included."""
+    return F.trim(col_of(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def parse_station_date(c: str | Column) -> Column:
     """Date of a station-file line: 'YYYY-MM-DDT00:00:00.000Z' or 'YYYY-MM-DD', else null."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return F.when(
         t.rlike(STATION_DATE_PATTERN),
         F.try_to_date(F.regexp_extract(t, STATION_DATE_PATTERN, 1), "yyyy-MM-dd"),
@@ -79,12 +84,12 @@ def parse_station_date(c: str | Column) -> Column:
 
 def parse_decimal(c: str | Column) -> Column:
     """Decimal number from text, null when empty or not a number."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_integer(c: str | Column) -> Column:
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
@@ -104,6 +109,6 @@ def aqi_band(c: str | Column) -> Column:
 
 def parse_wall_clock(c: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' text as a zone-less timestamp; extra zone text is ignored."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     head = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2})", 1)
     return F.when(head != "", F.regexp_replace(head, "T", " ").try_cast("timestamp_ntz"))

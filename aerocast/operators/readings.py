@@ -84,7 +84,7 @@ def approx_daily_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFr
     ).select("sensor_id", "date", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"))
 
 
-def approx_active_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_sensors(readings: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct reporting sensors per day (HyperLogLog++).
 
     Copies of a reading carry the same sensor, so no copy removal is needed for a
@@ -155,8 +155,9 @@ def sensor_outages(readings: DataFrame, min_hours: float = 6.0) -> DataFrame:
     readings, not window rows.
     """
     bucket_s = max(1, int(min_hours * 3600))
-    times = valid_readings(readings).select("sensor_id", "measured_at")
-    epoch = F.unix_micros(F.col("measured_at").cast("timestamp")) / 1_000_000
+    times = readings.where(is_valid_pm25("pm25")).select("sensor_id", "measured_at")
+    # Zone-less on purpose: in a zone with clock changes a bucket could hide a longer gap.
+    epoch = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("measured_at")) / 1_000_000
     buckets = times.groupBy("sensor_id", F.floor(epoch / bucket_s).alias("_b")).agg(
         F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at")
     )
@@ -218,10 +219,11 @@ def rows_after_high_water(readings: DataFrame, cutoff: dt.datetime) -> DataFrame
     The mark is the latest measurement time of valid readings received before the
     cutoff; the per-sensor mark table is one row per sensor.
     """
-    v = valid_readings(readings, extra=["received_at"])
     c = F.lit(cutoff).cast("timestamp_ntz")
-    marks = v.where(F.col("received_at") < c).groupBy("sensor_id").agg(F.max("measured_at").alias("_mark"))
-    new = v.where(F.col("received_at") >= c)
+    # Copies share their arrival time and cannot change a maximum, so only new rows are cleared of them.
+    before = readings.where(is_valid_pm25("pm25") & (F.col("received_at") < c))
+    marks = before.groupBy("sensor_id").agg(F.max("measured_at").alias("_mark"))
+    new = valid_readings(readings.where(F.col("received_at") >= c))
     return (
         new.join(marks, "sensor_id", "left")
         .where(F.col("_mark").isNull() | (F.col("measured_at") > F.col("_mark")))
@@ -232,5 +234,5 @@ def rows_after_high_water(readings: DataFrame, cutoff: dt.datetime) -> DataFrame
 def new_sensors(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Registered sensors with no row at all in the readings table."""
     return sensors.select("sensor_id", "file_name").join(
-        readings.select("sensor_id"), "sensor_id", "left_anti"
+        readings.select("sensor_id").distinct(), "sensor_id", "left_anti"
     )

@@ -13,6 +13,7 @@ from aerocast.operators import quality as Q
 from aerocast.operators import readings as R
 from aerocast.operators import reports as RP
 from aerocast.operators import training as T
+from aerocast.operators.stations import geocode_fallback
 from aerocast.plans.defaults import RUN_DATE
 from aerocast.plans.sql_common import SERIES_CTE, WEATHER_CTE
 from aerocast.session import work_dir
@@ -24,7 +25,7 @@ class Context:
     """Inputs every forecast job shares, built once per call from the landed tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date):
-        self.spark, self.as_of = spark, as_of
+        self.spark, self.data_dir, self.as_of = spark, data_dir, as_of
         self.sites = read_table(spark, data_dir, "sensor_sites")
         self.series = R.daily_series(read_table(spark, data_dir, "station_readings")).persist()
         self.weather = Q.latest_fetch(read_table(spark, data_dir, "weather_days"))
@@ -50,6 +51,13 @@ class Context:
         located = self.sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         return located.select("sensor_id", "latitude", "longitude").join(names, "sensor_id", "left")
 
+    def resolved_locations(self) -> DataFrame:
+        """Locations of all sensors: their own coordinates, else those of their place name."""
+        places = read_table(self.spark, self.data_dir, "place_names")
+        found = geocode_fallback(self.sites, places).where("latitude is not null").select("sensor_id", "latitude", "longitude")
+        names = station_header_parse(self.sites).select("sensor_id", "street", "city")
+        return self.locations().unionByName(found.join(names, "sensor_id", "left"))
+
     def forecasts(self, recursive: bool = True) -> DataFrame:
         if recursive:
             return FC.forecast_recursive(self.spine(), self.edges, self.models)
@@ -98,12 +106,11 @@ def monitoring_rows(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAT
 
 
 def _located_forecasts(ctx: Context) -> DataFrame:
-    loc = ctx.locations()
-    return FC.forecast_with_locations(ctx.forecasts().join(loc.select("sensor_id"), "sensor_id", "left_semi"), loc)
+    return FC.forecast_with_locations(ctx.forecasts(), ctx.resolved_locations())
 
 
 def forecast_with_locations(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Forecasts of located sensors with coordinates, city and street."""
+    """Forecasts of all sensors with coordinates, city and street."""
     return _located_forecasts(Context(spark, data_dir, as_of))
 
 

@@ -58,7 +58,7 @@ def station_responses(payloads: DataFrame) -> DataFrame:
 
 
 def _is_ok() -> Column:
-    return (F.col("status_text") == "ok") & F.coalesce(F.col("data_is_object"), F.lit(False))
+    return F.coalesce((F.col("status_text") == "ok") & F.col("data_is_object"), F.lit(False))
 
 
 def feed_readings(payloads: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def keyed_upsert(incoming: DataFrame, path: str, keys: list[str], date_col: str
         return stored
     if stored is None:
         merged = _pick(new.withColumn("_src", F.lit(1)), keys, prefer)
-        merged.select(*cols).write.mode("overwrite").partitionBy(MONTH).parquet(path)
-        return spark.read.parquet(path)
+        # The written schema, so an empty first load reads back too.
+        return write_table(merged.select(*cols), path, partition_by=[MONTH])
 
     # The months an input touches are bounded by its calendar span, not its volume,
     # so they are fetched as literals and prune the stored table's partitions.

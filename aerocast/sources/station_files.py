@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.functions.expressions import (
+    trimmed,
     parse_decimal,
     parse_integer,
     parse_station_date,
@@ -91,7 +92,7 @@ def read_station_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
         F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("header_line"),
         F.max(F.when(F.col("line_no") == 2, F.col("text"))).alias("url_line"),
     ).select(sensor_id_from_file("file_name").alias("sensor_id"), "file_name", "header_line", "url_line")
-    data = lines.where((F.col("line_no") >= 5) & (F.trim("text") != ""))
+    data = lines.where((F.col("line_no") >= 5) & (trimmed("text") != ""))
     fields = F.split("text", ",")
     history = data.select(
         "file_name", "line_no", *[F.coalesce(F.get(fields, i), F.lit("")).alias(c) for i, c in enumerate(CSV_FIELDS)]

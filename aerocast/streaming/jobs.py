@@ -30,16 +30,6 @@ from aerocast.session import join_path
 from aerocast.sources.feeds import WEATHER_MEASURES
 from aerocast.sources.sinks import keyed_upsert, read_if_exists
 
-# Event-time slack: rows measured this long before the latest seen time are still
-# accepted; copies of a reading share its time, so dedup state lives this long.
-LATENESS = "30 days"
-
-
-def with_event_time(df: DataFrame, column: str = "measured_at") -> DataFrame:
-    """Add `_event`, the zone-less time as a TIMESTAMP, which watermarks require."""
-    return df.withColumn("_event", F.col(column).cast("timestamp"))
-
-
 def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A streaming read of a Parquet table stored as a folder, or as one file."""
     schema = spark.read.parquet(path).schema
@@ -57,42 +47,56 @@ def _run(writer, checkpoint: str):
     return q
 
 
+def _append_new(batch: DataFrame, path: str, day: str) -> list:
+    """Append the readings of a batch that the table at `path` lacks; returns the days of the batch.
+
+    Copies of a reading share its day, so only stored rows of the batch's days are compared. A batch
+    that runs again after a stop finds its rows stored and adds nothing.
+    """
+    new = batch.dropDuplicates(["reading_id"])
+    days = [r[0] for r in new.select(day).distinct().collect()]
+    stored = read_if_exists(batch.sparkSession, path)
+    if stored is not None:
+        new = new.join(stored.where(F.col(day).isin(days)).select("reading_id"), "reading_id", "left_anti").select(*batch.columns)
+    # Checkpointed, not cached: a write to a path re-caches every cached plan that
+    # reads it, which would re-run the anti-join above against this batch's own rows.
+    if days:
+        new.checkpoint(eager=True).write.mode("append").partitionBy(day).parquet(path)
+    return days
+
+
 def stream_dedup_readings(readings: DataFrame, out_dir: str) -> DataFrame:
-    """Append each distinct reading once to `out_dir/readings`, partitioned by measurement day."""
-    deduped = (
-        with_event_time(readings.withColumn("day", F.to_date("measured_at")))
-        .withWatermark("_event", LATENESS)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .drop("_event")
-    )
+    """Append each distinct reading once to `out_dir/readings`, partitioned by measurement day,
+    however late it comes."""
     table = join_path(out_dir, "readings")
-    _run(deduped.writeStream.format("parquet").outputMode("append").partitionBy("day").option("path", table),
-         join_path(out_dir, "_checkpoint"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _append_new(batch.withColumn("day", F.to_date("measured_at")), table, "day")
+
+    _run(readings.writeStream.foreachBatch(append), join_path(out_dir, "_checkpoint"))
     return readings.sparkSession.read.parquet(table)
 
 
 def stream_hourly_windows(readings: DataFrame, out_dir: str) -> DataFrame:
-    """Hourly (n, mean, max) of valid readings per sensor, upserted as windows change."""
-    valid = (
-        with_event_time(readings.where(is_valid_pm25("pm25")))
-        .withWatermark("_event", LATENESS)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-    )
-    # The event-time window lets state expire; the wall-clock hour is the reported key.
-    agg = valid.groupBy(
-        "sensor_id", F.window("_event", "1 hour"), F.date_trunc("hour", "measured_at").alias("window_start")
-    ).agg(F.count(F.lit(1)).alias("n"), F.avg("pm25").alias("mean_pm25"), F.max("pm25").alias("max_pm25"))
-    rows = agg.select(
-        "sensor_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"), "n", "mean_pm25", "max_pm25"
-    )
-    table = join_path(out_dir, "hourly")
+    """Hourly (n, mean, max) of valid readings per sensor; any late reading updates its window."""
+    raw_path, table = join_path(out_dir, "valid_readings"), join_path(out_dir, "hourly")
+    key = ["sensor_id", "window_start"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Update mode emits whole window values, so replacing by key is idempotent.
-        keyed_upsert(batch.withColumn("date", F.to_date("window_start")), table, ["sensor_id", "window_start"])
+        valid = batch.where(is_valid_pm25("pm25")).select(
+            "reading_id", "sensor_id", "pm25", F.date_trunc("hour", "measured_at").cast("timestamp_ntz").alias("window_start"),
+            F.to_date("measured_at").alias("date"),
+        )
+        if days := _append_new(valid, raw_path, "date"):
+            # The whole batch names the touched hours, so a batch that runs again repairs them all.
+            stored = batch.sparkSession.read.parquet(raw_path).where(F.col("date").isin(days))
+            hours = stored.join(valid.select(*key).distinct(), key, "left_semi").groupBy(*key, "date").agg(
+                F.count(F.lit(1)).alias("n"), F.avg("pm25").alias("mean_pm25"), F.max("pm25").alias("max_pm25")
+            )
+            keyed_upsert(hours, table, key)
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(upsert), join_path(out_dir, "_checkpoint"))
-    return readings.sparkSession.read.parquet(table).select("sensor_id", "window_start", "n", "mean_pm25", "max_pm25")
+    _run(readings.writeStream.foreachBatch(upsert), join_path(out_dir, "_checkpoint"))
+    return readings.sparkSession.read.parquet(table).select(*key, "n", "mean_pm25", "max_pm25")
 
 
 def stream_weather_upsert(weather: DataFrame, out_dir: str) -> DataFrame:
@@ -113,24 +117,14 @@ def stream_features(readings: DataFrame, out_dir: str) -> DataFrame:
     spark = readings.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = (
-            batch.where(is_valid_pm25("pm25"))
-            .select("reading_id", "sensor_id", "measured_at", "pm25", F.to_date("measured_at").alias("date"))
-            .dropDuplicates(["reading_id"])
+        valid = batch.where(is_valid_pm25("pm25")).select(
+            "reading_id", "sensor_id", "measured_at", "pm25", F.to_date("measured_at").alias("date")
         )
-        days = [r[0] for r in new.select("date").distinct().collect()]
+        days = _append_new(valid, raw_path, "date")
         if not days:
             return
-        stored = read_if_exists(spark, raw_path)
-        if stored is not None:
-            # Readings already stored (a resent copy, or a replayed batch) are skipped.
-            seen = stored.where(F.col("date").isin(days)).select("reading_id")
-            new = new.join(seen, "reading_id", "left_anti")
-        # Checkpointed, not cached: a write to a path re-caches every cached plan that
-        # reads it, which would re-run the anti-join above against this batch's own rows.
-        new = new.checkpoint(eager=True)
-        new.write.mode("append").partitionBy("date").parquet(raw_path)
-        touched = new.select("sensor_id", "date").distinct()
+        # The whole batch names the touched days, so a batch that runs again repairs them all.
+        touched = valid.select("sensor_id", "date").distinct()
         raw = spark.read.parquet(raw_path).where(F.col("date").isin(days))
         medians = raw.join(touched, ["sensor_id", "date"], "left_semi").groupBy("sensor_id", "date").agg(
             F.median("pm25").alias("pm25")

@@ -85,3 +85,28 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, scratch, name, table,
         got = job(stream, out)
     expected = duck(sf0001, sql)
     assert_same_rows(got.select(*expected.columns), expected, key)
+
+
+@pytest.mark.parametrize("name,job,sql,key", [c for c in CASES if "weather" not in c[0]], ids=["dedup", "hourly", "features"])
+def test_newest_files_first(spark, sf0001, scratch, name, job, sql, key):
+    """Rows that come months after later ones still count."""
+    staged = os.path.join(scratch, "staged")
+    _split_by_arrival(spark, os.path.join(sf0001, "station_readings.parquet"), staged, order=("received_at desc", "reading_id"))
+    incoming, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
+    os.makedirs(incoming)
+    schema = spark.read.parquet(os.path.join(sf0001, "station_readings.parquet")).schema
+    run = {"stream_dedup_readings": S.stream_dedup_readings, "stream_hourly_windows": S.stream_hourly_windows, "stream_features_job": S.stream_features}[name]
+    for i in range(1, 5):
+        os.rename(os.path.join(staged, f"part{i}.parquet"), os.path.join(incoming, f"part{i}.parquet"))
+        got = run(spark.readStream.schema(schema).parquet(incoming), out)
+    assert_same_rows(got.drop("day"), duck(sf0001, sql), key)
+
+
+def test_features_after_a_stop_between_writes(spark, sf0001, scratch, monkeypatch):
+    """A batch that stored its readings but not its features repairs them when it runs again."""
+    stream = lambda: S.stream_table(spark, os.path.join(sf0001, "station_readings.parquet"))
+    with monkeypatch.context() as m:
+        m.setattr(S, "keyed_upsert", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(Exception, match="stopped"):
+            S.stream_features(stream(), scratch)
+    assert_same_rows(S.stream_features(stream(), scratch), duck(sf0001, PS.STREAM_FEATURES_SQL), ["sensor_id", "date"])
