@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerocast.functions.expressions import parse_decimal, parse_station_date
 from aerocast.operators import readings as R
+from aerocast.operators.forecast import forecast_with_locations
 from aerocast.sources.feeds import feed_readings
 from aerocast.sources.sinks import keyed_upsert
 
@@ -36,3 +38,11 @@ def test_outages_do_not_depend_on_the_session_zone(spark):
         assert [r.hours for r in R.sensor_outages(readings, 6).select(F.col("hours")).collect()] == [6.5]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_forecast_without_a_location_fails(spark):
+    forecasts = spark.createDataFrame([(1, 2.0), (2, 3.0)], "sensor_id long, predicted_pm25 double")
+    places = spark.createDataFrame([(1, 50.0, 8.0, "c", "s")], "sensor_id long, latitude double, longitude double, city string, street string")
+    assert forecast_with_locations(forecasts.where("sensor_id = 1"), places).count() == 1
+    with pytest.raises(Exception, match="without coordinates for sensor 2"):
+        forecast_with_locations(forecasts, places).collect()
