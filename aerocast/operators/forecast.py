@@ -158,6 +158,39 @@ def persistence_by_lead(series: DataFrame, leads: int = 6) -> DataFrame:
     )
 
 
+def latest_issue(stored: DataFrame) -> DataFrame:
+    """One forecast per sensor, date and lead: the one issued last. A NaN prediction is null."""
+    key = ["sensor_id", "date", "days_before_forecast_day"]
+    value = F.when(~F.isnan("predicted_pm25"), F.col("predicted_pm25")).alias("predicted_pm25")
+    last = stored.groupBy(*key).agg(F.max(F.struct("issued_at", value)).alias("_last"))
+    return last.select(*key, "_last.predicted_pm25")
+
+
+def error_by_lead(forecasts: DataFrame, series: DataFrame) -> DataFrame:
+    """Forecast error per lead of 0 to 6 days, for each sensor and, with a null sensor_id, the network."""
+    issued = forecasts.where(F.col("days_before_forecast_day").between(0, 6) & F.col("predicted_pm25").isNotNull())
+    error = F.col("predicted_pm25") - F.col("pm25")
+    pairs = issued.join(series.where(F.col("pm25").isNotNull()), ["sensor_id", "date"]).select(
+        "sensor_id", F.col("days_before_forecast_day").cast("int").alias("lead"), error.alias("_e")
+    )
+    totals = pairs.rollup("lead", "sensor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("_e")).alias("mae"), F.avg(F.col("_e") * F.col("_e")).alias("mse")
+    )
+    return totals.where(F.col("lead").isNotNull()).select("sensor_id", "lead", "n", "mae", "mse")
+
+
+def week_points(forecasts: DataFrame, observations: DataFrame, locations: DataFrame, as_of: dt.date) -> DataFrame:
+    """Map points of `as_of` and the six days after it: the forecast of that day issued on `as_of`,
+    on day 0 the observation where there is one."""
+    lead = F.col("days_before_forecast_day")
+    issued = forecasts.where(lead.between(0, 6) & (F.col("date") == F.date_add(F.lit(as_of), lead.cast("int"))))
+    today = observations.where(F.col("date") == F.lit(as_of)).select("sensor_id", "date", "pm25")
+    both = issued.select("sensor_id", "date", "predicted_pm25").join(today, ["sensor_id", "date"], "full")
+    return both.join(locations.select("sensor_id", "latitude", "longitude"), "sensor_id").select(
+        "date", "longitude", "latitude", F.coalesce("pm25", "predicted_pm25").alias("value")
+    )
+
+
 def monitoring_rows(scored: DataFrame, winners: DataFrame, as_of: dt.date, months: int = 18) -> DataFrame:
     """Lead-0 monitoring rows: the last `months` of scored history, with the winning set's features."""
     start = F.add_months(F.lit(as_of), -months)

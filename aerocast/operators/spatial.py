@@ -4,9 +4,8 @@ The surface of a day is sum(v / d^p) / sum(1 / d^p) over that day's points for e
 grid cell. The work is cells x points per day. It is split into tasks by (day,
 point block, grid tile): each task builds its tile's cells from the grid parameters
 and folds its block of points into per-cell partial sums with NumPy, so no task
-holds more than one tile and one block, and nothing pairs rows in a join. When a
-day's points fit one block (the usual case) the partial sums are final; otherwise
-one aggregation by cell adds the blocks.
+holds more than one tile and one block, and nothing pairs rows in a join. One
+aggregation by cell adds the blocks.
 """
 
 from __future__ import annotations
@@ -131,10 +130,6 @@ def idw_surface(points: DataFrame, grid: Grid, power: float = 2.0, metric: str =
     schema = "date date, ix int, iy int, longitude double, latitude double, num double, den double"
     spread = spread_by(spread, "date", "_block", "_tile")
     partial = spread.groupBy("date", "_block", "_tile").applyInPandas(_tile_kernel(grid, tiles, power, metric, chunk_cells), schema)
-    busiest = per_day.agg(F.max("_n")).first()[0] or 0
-    if busiest <= block_points:
-        # Every day fits one block, so each cell already has its final sums.
-        return partial.select("date", "ix", "iy", "longitude", "latitude", (F.col("num") / F.col("den")).alias("value"))
     total = partial.groupBy("date", "ix", "iy").agg(
         F.first("longitude").alias("longitude"),
         F.first("latitude").alias("latitude"),

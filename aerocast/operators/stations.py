@@ -127,6 +127,14 @@ def resolved_locations(sites: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def located_sensors(sites: DataFrame, places: DataFrame) -> DataFrame:
+    """Every sensor with coordinates, its own or else those of its place name, with street and city."""
+    own = sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    found = geocode_fallback(sites, places).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    coords = [d.select("sensor_id", "latitude", "longitude") for d in (own, found)]
+    return coords[0].unionByName(coords[1]).join(station_header_parse(sites).select("sensor_id", "street", "city"), "sensor_id", "left")
+
+
 def weather_backfill_ranges(history: DataFrame, days: int = 1095) -> DataFrame:
     """Per sensor, [last - days + 1, last] cut into pieces at each first of month."""
     last = station_csv_scan(history).groupBy("sensor_id").agg(F.max("date").alias("_last"))

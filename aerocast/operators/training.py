@@ -214,6 +214,24 @@ def latest_model_version(registry: DataFrame) -> DataFrame:
     return registry.join(best, ["sensor_id", "version"])
 
 
+def model_drift(registry: DataFrame) -> DataFrame:
+    """Per sensor, the newest version's test R² against that of the version before it."""
+    r2 = F.max(F.when(~F.isnan("r2"), F.col("r2"))).alias("r2")
+    versions = registry.groupBy("sensor_id", F.col("version").cast("int").alias("version")).agg(r2)
+    w = Window.partitionBy("sensor_id").orderBy(F.desc("version"))
+    newest = versions.select(
+        "*",
+        F.lead("version").over(w).alias("previous_version"),
+        F.lead("r2").over(w).alias("previous_r2"),
+        F.row_number().over(w).alias("_rn"),
+    ).where(F.col("_rn") == 1)
+    change = F.col("r2") - F.col("previous_r2")
+    return newest.select(
+        "sensor_id", "version", "previous_version", "r2", "previous_r2", change.alias("r2_change"),
+        F.coalesce(change < 0, F.lit(False)).alias("fell"),
+    )
+
+
 def persistence_metrics(split_rows: DataFrame) -> DataFrame:
     """Test error of 'tomorrow equals today' per sensor, over lagged_1d test rows with a lag."""
     lag1 = len(WEATHER_MEASURES)

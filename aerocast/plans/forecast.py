@@ -13,9 +13,10 @@ from aerocast.operators import quality as Q
 from aerocast.operators import readings as R
 from aerocast.operators import reports as RP
 from aerocast.operators import training as T
-from aerocast.operators.stations import geocode_fallback
+from aerocast.operators.stations import located_sensors
 from aerocast.plans.defaults import RUN_DATE
-from aerocast.plans.sql_common import SERIES_CTE, WEATHER_CTE
+from aerocast.plans.sql_common import LATEST_ISSUE_CTE, LOCATED_CTE, SERIES_CTE, WEATHER_CTE
+from aerocast.plans.stations import GEOCODE_CTE
 from aerocast.session import work_dir
 from aerocast.sources.station_files import station_header_parse
 from aerocast.sources.tables import read_table
@@ -53,10 +54,7 @@ class Context:
 
     def resolved_locations(self) -> DataFrame:
         """Locations of all sensors: their own coordinates, else those of their place name."""
-        places = read_table(self.spark, self.data_dir, "place_names")
-        found = geocode_fallback(self.sites, places).where("latitude is not null").select("sensor_id", "latitude", "longitude")
-        names = station_header_parse(self.sites).select("sensor_id", "street", "city")
-        return self.locations().unionByName(found.join(names, "sensor_id", "left"))
+        return located_sensors(self.sites, read_table(self.spark, self.data_dir, "place_names"))
 
     def forecasts(self, recursive: bool = True) -> DataFrame:
         if recursive:
@@ -105,18 +103,23 @@ def monitoring_rows(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAT
     return FC.monitoring_rows(scored, ctx.models, as_of)
 
 
-def _located_forecasts(ctx: Context) -> DataFrame:
-    return FC.forecast_with_locations(ctx.forecasts(), ctx.resolved_locations())
+def forecast_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored forecast, as last issued, with its sensor's coordinates, city and street."""
+    forecasts = FC.latest_issue(read_table(spark, data_dir, "stored_forecasts"))
+    locations = located_sensors(read_table(spark, data_dir, "sensor_sites"), read_table(spark, data_dir, "place_names"))
+    return FC.forecast_with_locations(forecasts, locations)
 
 
-def forecast_with_locations(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Forecasts of all sensors with coordinates, city and street."""
-    return _located_forecasts(Context(spark, data_dir, as_of))
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the stored forecasts per lead day, for each sensor and the whole network."""
+    series = R.daily_series(read_table(spark, data_dir, "station_readings"))
+    return FC.error_by_lead(FC.latest_issue(read_table(spark, data_dir, "stored_forecasts")), series)
 
 
 def forecast_json_export(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE, out_dir: str | None = None) -> DataFrame:
     """Write located forecasts as JSON records (one per line) with text dates; returns the records."""
-    records = FC.forecast_json_records(_located_forecasts(Context(spark, data_dir, as_of)))
+    ctx = Context(spark, data_dir, as_of)
+    records = FC.forecast_json_records(FC.forecast_with_locations(ctx.forecasts(), ctx.resolved_locations()))
     path = out_dir or work_dir(spark, "forecast_json")
     records.write.mode("overwrite").json(path)
     return spark.read.schema(records.schema).json(path)
@@ -162,6 +165,18 @@ SELECT w.sensor_id, w.date, CAST(w.date - DATE '2024-12-31' AS INTEGER) AS lead,
 FROM weather w LEFT JOIN series s USING (sensor_id, date)
 WHERE w.date BETWEEN DATE '2024-12-24' AND DATE '2025-01-07'"""
 
+FORECAST_WITH_LOCATIONS_SQL = "WITH" + GEOCODE_CTE + "," + LOCATED_CTE + "," + LATEST_ISSUE_CTE + """
+SELECT f.*, l.latitude, l.longitude, l.city, l.street FROM issued f LEFT JOIN located_all l USING (sensor_id)"""
+
+FORECAST_ERROR_BY_LEAD_SQL = "WITH" + SERIES_CTE + "," + LATEST_ISSUE_CTE + """,
+e AS (
+    SELECT i.sensor_id, i.days_before_forecast_day AS lead, i.predicted_pm25 - s.pm25 AS e
+    FROM issued i JOIN series s USING (sensor_id, date)
+    WHERE i.predicted_pm25 IS NOT NULL AND i.days_before_forecast_day BETWEEN 0 AND 6
+)
+SELECT sensor_id, lead, count(*) AS n, avg(abs(e)) AS mae, avg(e * e) AS mse FROM e GROUP BY sensor_id, lead
+UNION ALL SELECT NULL, lead, count(*), avg(abs(e)), avg(e * e) FROM e GROUP BY lead"""
+
 HINDCAST_JOIN_SQL = "WITH" + SERIES_CTE + """,
 fc AS (SELECT sensor_id, date + 1 AS date, pm25 AS predicted_pm25 FROM series),
 j AS (SELECT f.sensor_id, CAST(f.date AS DATE) AS date, f.predicted_pm25, s.pm25 FROM fc f LEFT JOIN series s USING (sensor_id, date)),

@@ -80,3 +80,21 @@ weather AS (
         FROM weather_days
     ) WHERE rn = 1
 )"""
+
+# Stored forecasts as last issued; NaN predictions are null.
+LATEST_ISSUE_CTE = """
+issued AS (
+    SELECT sensor_id, date, days_before_forecast_day,
+           CASE WHEN isnan(predicted_pm25) THEN NULL ELSE predicted_pm25 END AS predicted_pm25
+    FROM stored_forecasts
+    QUALIFY row_number() OVER (PARTITION BY sensor_id, date, days_before_forecast_day ORDER BY issued_at DESC) = 1
+)"""
+
+# Coordinates of every sensor, its own or its place name's; follows the gazetteer fragment.
+LOCATED_CTE = """
+located_all AS (
+    SELECT h.sensor_id, h.street, h.city,
+           CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN g.latitude ELSE s.latitude END AS latitude,
+           CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN g.longitude ELSE s.longitude END AS longitude
+    FROM header h JOIN sensor_sites s USING (sensor_id) LEFT JOIN geo g USING (sensor_id)
+)"""

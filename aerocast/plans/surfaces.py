@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.operators import forecast as FC
 from aerocast.operators import readings as R
 from aerocast.operators import spatial as SP
+from aerocast.operators.stations import located_sensors
 from aerocast.plans.defaults import RUN_DATE
-from aerocast.plans.sql_common import SERIES_CTE
+from aerocast.plans.sql_common import LATEST_ISSUE_CTE, LOCATED_CTE, SERIES_CTE
+from aerocast.plans.stations import GEOCODE_CTE
 from aerocast.session import work_dir
 from aerocast.sources.sinks import write_table
 from aerocast.sources.tables import read_table
@@ -50,6 +53,23 @@ def idw_surface(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -
     return SP.idw_surface(pts, MAP_GRID).select("ix", "iy", "longitude", "latitude", "value")
 
 
+def forecast_surface_job(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE, grid: SP.Grid = MAP_GRID,
+                         out_dir: str | None = None) -> DataFrame:
+    """Surfaces of the run date and its six forecast days from the stored forecasts, partitioned by
+    day. Fails when no day has a point."""
+    points = FC.week_points(
+        FC.latest_issue(read_table(spark, data_dir, "stored_forecasts")),
+        R.daily_series(read_table(spark, data_dir, "station_readings").where(F.to_date("measured_at") == F.lit(as_of))),
+        located_sensors(read_table(spark, data_dir, "sensor_sites"), read_table(spark, data_dir, "place_names")),
+        as_of,
+    )
+    cells = SP.idw_surface(points, grid).withColumn("lead", F.datediff("date", F.lit(as_of)))
+    stored = write_table(cells, out_dir or work_dir(spark, "forecast_surfaces"), partition_by=["date"])
+    if stored.isEmpty():
+        raise ValueError(f"no forecast surface for the week from {as_of}")
+    return stored.select("date", "lead", "ix", "iy", "longitude", "latitude", "value")
+
+
 def surface_color_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.surface_color_scale(SP.idw_surface(daily_points(spark, data_dir), DAILY_GRID))
 
@@ -112,6 +132,23 @@ SELECT g.ix, g.iy, any_value(g.longitude) AS longitude, any_value(g.latitude) AS
        sum(p.v / pow({_DEG_D}, 2)) / sum(1 / pow({_DEG_D}, 2)) AS value
 FROM (SELECT * FROM pts WHERE date = DATE '2024-12-31') p, grid g GROUP BY g.ix, g.iy"""
 
+def forecast_surface_sql(n: int) -> str:
+    """The week's surfaces on an n x n grid."""
+    return "WITH" + SERIES_CTE + "," + GEOCODE_CTE + "," + LOCATED_CTE + "," + LATEST_ISSUE_CTE + "," + _grid_sql(n) + f""",
+week AS (SELECT * FROM issued WHERE days_before_forecast_day BETWEEN 0 AND 6 AND date = DATE '2024-12-31' + days_before_forecast_day),
+today AS (SELECT * FROM series WHERE date = DATE '2024-12-31'),
+p AS (
+    SELECT date, longitude AS plon, latitude AS plat, coalesce(t.pm25, w.predicted_pm25) AS v
+    FROM week w FULL JOIN today t USING (sensor_id, date) JOIN located_all USING (sensor_id)
+    WHERE coalesce(t.pm25, w.predicted_pm25) IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+)
+SELECT p.date, CAST(p.date - DATE '2024-12-31' AS INTEGER) AS lead, g.ix, g.iy, any_value(g.longitude) AS longitude,
+       any_value(g.latitude) AS latitude, sum(p.v / pow({_DEG_D}, 2)) / sum(1 / pow({_DEG_D}, 2)) AS value
+FROM p, grid g GROUP BY p.date, g.ix, g.iy"""
+
+
+FORECAST_SURFACE_SQL = forecast_surface_sql(800)
+
 SURFACE_COLOR_SCALE_SQL = "WITH surf AS (" + SURFACE_SQL.replace("WITH", "WITH", 1) + """),
 d AS (SELECT date, greatest(0, min(value)) AS lo, greatest(max(value), 500) AS hi FROM surf GROUP BY date)
 SELECT s.date, s.ix, s.iy, CAST(least(greatest(floor(512 * (s.value - d.lo) / (d.hi - d.lo)), 0), 511) AS INTEGER) AS level

@@ -14,6 +14,8 @@ TABLES = {
     "weather_days": "daily weather per sensor as fetched, with revisions",
     "weather_blocks": "weather history blocks of parallel arrays",
     "feed_payloads": "landed station-feed and weather-feed responses",
+    "stored_forecasts": "forecasts as past daily runs issued them, repeated runs included",
+    "model_registry": "test metrics of every registered model version per sensor",
     "place_names": "gazetteer of place names and coordinates",
 }
 

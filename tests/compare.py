@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["sensor_sites", "station_readings", "station_history", "weather_days", "weather_blocks",
-          "feed_payloads", "place_names"]
+          "feed_payloads", "stored_forecasts", "model_registry", "place_names"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

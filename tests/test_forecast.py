@@ -1,12 +1,16 @@
 """Forecast jobs: reference SQL for the spine and hindcast, properties for the forecasts."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerocast.operators import forecast as FC
+from aerocast.operators.spatial import Grid
 from aerocast.plans import forecast as PC
+from aerocast.plans import surfaces as PU
+from aerocast.plans import training as PT
 from compare import assert_same_rows, duck
 
 
@@ -21,6 +25,20 @@ def test_matches_reference_sql(spark, sf001, job, sql, key):
     assert_same_rows(job(spark, sf001), duck(sf001, sql), key)
 
 
+@pytest.mark.parametrize(
+    "job,sql,key",
+    [(PC.forecast_with_locations, PC.FORECAST_WITH_LOCATIONS_SQL, ["sensor_id", "date", "days_before_forecast_day"]),
+     (PC.forecast_error_by_lead, PC.FORECAST_ERROR_BY_LEAD_SQL, ["sensor_id", "lead"]),
+     (PT.model_drift_report, PT.MODEL_DRIFT_SQL, ["sensor_id"]),
+     (lambda s, d: PU.forecast_surface_job(s, d, grid=Grid(n=20)), PU.forecast_surface_sql(20), ["date", "ix", "iy"])],
+    ids=["forecast_with_locations", "forecast_error_by_lead", "model_drift_report", "forecast_surface_job"],
+)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_forecasts_and_models_match_reference_sql(spark, data_root, folder, job, sql, key):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, d), duck(d, sql), key)
+
+
 def test_recursive_forecast_covers_each_lead_once(spark, sf0001):
     ctx = PC.Context(spark, sf0001, dt.date(2024, 12, 31))
     fc = ctx.forecasts(recursive=True)
