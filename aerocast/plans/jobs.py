@@ -42,8 +42,8 @@ from aerocast.sources.tables import read_table
 BLOCKING_WEATHER_RULES = ["weather_unique_key"]
 # A run with nothing new to load is not a failure.
 EMPTY_OK = ("air_quality_row_count",)
-# Grid of the inference job's daily surfaces.
-SURFACE_GRID = SP.Grid(n=40)
+# Grid of the inference job's surfaces, one for each day of the week ahead.
+SURFACE_GRID = SP.Grid(n=800)
 # Days of stored history the daily job revisits up to its run date.
 REFRESH_DAYS = 8
 
@@ -257,7 +257,7 @@ def daily_feature_job(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_D
 def run_inference(air_quality: DataFrame, weather_days: DataFrame, models: DataFrame, as_of: dt.date,
                   tables: str) -> DataFrame:
     """Forecast the next seven days of every sensor, store them, hindcast the stored
-    day-ahead forecasts, interpolate day-0 values onto the map grid and export JSON.
+    day-ahead forecasts, interpolate each day's values onto the map grid and export JSON.
 
     Returns the located forecasts.
     """
@@ -272,7 +272,7 @@ def run_inference(air_quality: DataFrame, weather_days: DataFrame, models: DataF
     )
     day_ahead = stored.where(F.col("days_before_forecast_day") == 1).select("sensor_id", "date", "predicted_pm25")
     write_table(FC.hindcast_join(day_ahead, series), join_path(tables, "hindcast"), mode="overwrite")
-    points = FC.surface_inputs(forecasts, series, locations, as_of)
+    points = FC.week_points(forecasts, series, locations, as_of)
     write_table(SP.idw_surface(points, SURFACE_GRID), join_path(tables, "surfaces"), partition_by=["date"])
     located = FC.forecast_with_locations(forecasts, locations)
     located = write_table(located, join_path(tables, "forecasts_located"))

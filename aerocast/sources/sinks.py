@@ -9,6 +9,7 @@ It assumes one writer per table at a time and is not atomic across partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -103,5 +104,9 @@ def append_version(rows: DataFrame, path: str, version_col: str, partition_by: l
 
 
 def write_rejects(rejects: DataFrame, path: str, reason_col: str = "reason") -> DataFrame:
-    """Keep rejected rows apart, one folder per reason."""
-    return write_table(rejects, path, partition_by=[reason_col])
+    """Keep rejected rows apart, one folder per run and reason; returns this run's.
+
+    Earlier runs stay under their own `run`, so a reason that no longer occurs is not read as current.
+    """
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return write_table(rejects, join_path(path, f"run={run}"), partition_by=[reason_col])

@@ -111,7 +111,7 @@ def test_inference_job_forecasts_a_week_of_located_rows(spark, sf0001, loaded):
     assert fc.count() == fc.select("sensor_id", "date", "days_before_forecast_day").distinct().count()
     assert fc.select("sensor_id").distinct().join(aq.select("sensor_id").distinct(), "sensor_id", "left_anti").count() == 0
     surfaces = spark.read.parquet(os.path.join(tables, "surfaces"))
-    assert surfaces.count() == PJ.SURFACE_GRID.n * PJ.SURFACE_GRID.n * surfaces.select("date").distinct().count()
+    assert surfaces.select("date").distinct().count() == 7 and surfaces.count() == 7 * 800 * 800
     export = spark.read.json(os.path.join(tables, "export"))
     assert export.count() == fc.count()
 

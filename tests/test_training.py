@@ -61,6 +61,6 @@ def test_registry_versions_increase(spark, scratch):
     path = os.path.join(scratch, "models")
     PT.register_models(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), path)
     again = PT.register_models(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), path)
-    assert {r["version"] for r in again.collect()} == {2}
+    assert {(r["version"], r["dataset_version"]) for r in again.collect()} == {(2, 2)}
     latest = PT.latest_model_version(spark, "unused", path)
     assert {r["version"] for r in latest.collect()} == {2}
