@@ -193,7 +193,7 @@ def run_daily_refresh(stored: DataFrame, locations: DataFrame, payloads: DataFra
     are stored apart with their reason.
 
     Lags count rows, so each sensor's last three stored rows before the window are
-    carried in, wherever they lie; rows before the window never change. Feature rows
+    carried in, wherever they lie; rows before the window never change. New rows
     missing any engineered feature are kept out of the table and stored apart.
     Returns the window's refreshed rows.
     """
@@ -214,7 +214,11 @@ def run_daily_refresh(stored: DataFrame, locations: DataFrame, payloads: DataFra
     frame = last3.unionByName(window).unionByName(fills)
     rows = BF.air_quality_rows(frame, locations).where(F.col("date") >= F.lit(start))
     kept, dropped = FE.complete_feature_rows(rows)
-    kept = kept.checkpoint(eager=True)
+    # Stored rows are refreshed even where a feature is now missing, so none keeps old lags.
+    stored_days = window.select("sensor_id", "date")
+    refreshed = dropped.drop("reason").join(stored_days, ["sensor_id", "date"], "left_semi")
+    dropped = dropped.join(stored_days, ["sensor_id", "date"], "left_anti")
+    kept = kept.unionByName(refreshed).checkpoint(eager=True)
     write_rejects(dropped.withColumn("run_date", F.lit(as_of)), join_path(tables, "quarantine", "incomplete_rows"))
 
     weather = Q.latest_fetch(

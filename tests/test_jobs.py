@@ -74,10 +74,10 @@ def test_daily_refresh_equals_full_recompute(spark, sf0001, scratch):
         .join(series, KEY, "left_anti")
     )
     full = BF.air_quality_rows(series.unionByName(feed), PJ.stored_locations(stored))
-    kept, _ = FE.complete_feature_rows(full.where(F.col("date").between(F.lit(start), F.lit(as_of))))
-    # Stored rows of the window that the refresh leaves out keep their earlier values.
-    untouched = stored.where(F.col("date").between(F.lit(start), F.lit(as_of))).join(kept, KEY, "left_anti")
-    expected = kept.unionByName(untouched.select(*kept.columns)).toPandas()
+    kept, incomplete = FE.complete_feature_rows(full.where(F.col("date").between(F.lit(start), F.lit(as_of))))
+    # Stored rows are recomputed too where they lack a feature; only new rows must be complete.
+    refreshed = incomplete.drop("reason").join(series, KEY, "left_semi")
+    expected = kept.unionByName(refreshed).toPandas()
     assert_same_rows(got, expected, KEY)
 
 
