@@ -1,9 +1,11 @@
 """Benchmark items inside training documents, exact, edited or paraphrased.
 
-The rarer half of an item's word n-grams are its seeds. A seed in a document joins the passage
-around it to the item, and a Smith-Waterman alignment of their words says how much of the item the
-passage holds, with changed, missing and added words. Items are a stated set of queries: they go to
-the tasks in blocks of bounded size, so documents are never shuffled.
+A Smith-Waterman alignment of their words says how much of an item a passage holds, with changed,
+missing and added words. Every such change lowers the score by one and parts the matching words at
+most once, so an alignment of score s holds at least s - 1 pairs of neighbouring words that are
+neighbours in the item too. Only passages with fewer pairs than that are left out, so none that
+reaches the score is missed. Items are a stated set of queries: they go to the tasks in blocks of
+bounded size, so documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,18 +14,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.tables import as_signed, filtered, in_batches
+from aerocast.llm.tables import filtered, in_batches
 from aerocast.llm.text import encoded, shingle_hashes, word_hashes
 
-SEED_WORDS = 3
+SHORTEST = 3  # words of the shortest item that is looked for
 PART = 128  # words of an item that are aligned together; longer items are searched in parts
 BLOCK_BYTES = 4 << 20  # text of the items that go to the tasks at once
 MISMATCH = GAP = 1.0  # costs; a matching word scores 1
 _TOGETHER = 512  # alignments computed at a time
+_STRETCH = 1 << 14  # words of a text whose pairs are looked up at a time
 
 
 # ASCII punctuation separates words, so copies with other marks or decorations match.
@@ -37,39 +39,36 @@ def _words(text: str | None) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Parts of benchmark items with their seeds, sorted by hash."""
+    """Parts of benchmark items with their pairs of neighbouring words, sorted by hash."""
 
     ids: list
     words: list[np.ndarray]
-    seeds: np.ndarray
-    part: np.ndarray  # of each seed
-    offset: np.ndarray  # of each seed in its part
+    sizes: np.ndarray  # words of each part
+    needed: np.ndarray  # alignment score from which on each part counts as held
+    pairs: np.ndarray
+    part: np.ndarray  # of each pair
+    offset: np.ndarray  # of each pair in its part
 
 
-def cut_items(rows: list[tuple]) -> Items:
-    """Parts and all n-grams of (item_id, text) rows; items under SEED_WORDS words have none."""
+def cut_items(rows: list[tuple], least: float) -> Items:
+    """Parts and word pairs of (item_id, text) rows; items under SHORTEST words have none."""
     ids, parts = [], []
     for item, text in rows:
         words = _words(text)
         for part in np.array_split(words, max(1, -(-len(words) // PART))):
-            if len(part) >= SEED_WORDS:
+            if len(part) >= SHORTEST:
                 ids.append(item), parts.append(part)
-    grams = [shingle_hashes(p, SEED_WORDS) for p in parts]
-    seeds = np.concatenate([*grams, np.empty(0, np.uint64)])
-    order = np.argsort(seeds, kind="stable")
-    part = np.repeat(np.arange(len(parts)), [len(g) for g in grams])
-    offset = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)])
-    return Items(ids, parts, seeds[order], part[order].astype(np.int64), offset[order].astype(np.int64))
+    pairs = np.concatenate([*(shingle_hashes(p, 2) for p in parts), np.empty(0, np.uint64)])
+    order = np.argsort(pairs, kind="stable")
+    sizes = np.array([len(p) for p in parts], np.int64)
+    part = np.repeat(np.arange(len(parts)), sizes - 1)
+    offset = np.concatenate([*(np.arange(n - 1) for n in sizes), np.empty(0, np.int64)])
+    return Items(ids, parts, sizes, needed_score(sizes, least), pairs[order], part[order].astype(np.int64), offset[order].astype(np.int64))
 
 
-def rarer_half(items: Items, documents: dict[int, int]) -> Items:
-    """Only the half of each part's n-grams found in the fewest documents, at least eight where there are."""
-    found = np.array([documents.get(int(h), 0) for h in as_signed(items.seeds)], np.int64)
-    order = np.lexsort((items.offset, found, items.part))
-    size = np.bincount(items.part, minlength=len(items.ids))
-    place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-    keep = np.sort(order[place < np.maximum(8, -(-size // 2))[items.part[order]]])
-    return Items(items.ids, items.words, items.seeds[keep], items.part[keep], items.offset[keep])
+def needed_score(sizes: np.ndarray, least: float) -> np.ndarray:
+    """Alignment score from which on a text holds a part of so many words."""
+    return least * sizes
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,23 +93,33 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _matches(text: str | None, items: Items) -> list[tuple[int, int, np.ndarray]]:
-    """(part, first word, passage) wherever a seed of a part occurs in a text."""
+def _matches(text: str | None, items: Items) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(part, first word, passage) wherever a text has enough word pairs of a part to hold it."""
     words = _words(text)
-    if len(words) < SEED_WORDS or not len(items.seeds):
-        return []
-    grams = shingle_hashes(words, SEED_WORDS)
-    low, high = np.searchsorted(items.seeds, grams), np.searchsorted(items.seeds, grams, side="right")
-    at = np.flatnonzero(high > low)
-    if not len(at):
-        return []
-    count = (high - low)[at]
-    seed = np.repeat(low[at], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    part, start = items.part[seed], np.repeat(at, count) - items.offset[seed]
-    size = np.array([len(w) for w in items.words])[part]
-    # Seeds of one passage place the item's start alike, give or take added and missing words.
-    cells = np.unique(np.stack([part, start // size, size]), axis=1).T
-    return [(int(p), max(0, int((c - 0.5) * n)), words[max(0, int((c - 0.5) * n)) : int((c + 2.5) * n)]) for p, c, n in cells]
+    if len(words) < 2 or not len(items.pairs):
+        return
+    pairs = shingle_hashes(words, 2)
+    low = np.searchsorted(items.pairs, pairs)
+    at = np.flatnonzero(items.pairs[np.minimum(low, len(items.pairs) - 1)] == pairs)
+    low, count = low[at], np.searchsorted(items.pairs, pairs[at], side="right") - low[at]
+    # An alignment spans less than two parts' words, so one stretch or the next has it whole.
+    for begin in range(0, len(pairs), _STRETCH):
+        a, b = np.searchsorted(at, [begin, begin + _STRETCH + 2 * PART])
+        if a == b:
+            continue
+        n = count[a:b]
+        pair = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        part = items.part[pair]
+        # Added and missing words move the place where the item would start by less than its size.
+        cell = (np.repeat(at[a:b], n) - items.offset[pair]) // items.sizes[part] + 2
+        cells = len(words) + 3
+        found, hits = np.unique(np.concatenate([part * cells + cell, part * cells + cell - 1]), return_counts=True)
+        part = found // cells
+        enough = hits >= items.needed[part] - 1
+        for p, c in zip(part[enough].tolist(), (found[enough] % cells - 2).tolist()):
+            size = int(items.sizes[p])
+            if c >= -1:
+                yield p, max(0, c * size), words[max(0, c * size) : (c + 3) * size]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
@@ -122,14 +131,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> D
         least: alignment score per word of the item (or part of PART words) from which on it counts.
 
     Returns one row per pair found: doc_id, item_id, similarity (of its best passage) and last_word,
-    where that passage ends. Null, empty and short texts match nothing, nor do items with fewer than
-    SEED_WORDS words. Repeated documents and items give one row. A null id stays null.
+    where that passage ends. Null and empty texts match nothing, nor do items with fewer than
+    SHORTEST words. Repeated documents and items give one row. A null id stays null.
     """
     texts = docs.select("doc_id", "text")
     pair = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, similarity double, last_word long"
     found = docs.sparkSession.createDataFrame([], pair)
-    for items in _blocks(texts, benchmark):
-        found = found.unionByName(_aligned(texts, items, least, pair))
+    for items in _blocks(benchmark, least):
+        found = found.unionByName(_aligned(texts, items, pair))
     best = F.max(F.struct("similarity", "last_word")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", "best.last_word")
 
@@ -137,62 +146,42 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> D
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
     """The rows of `docs`, all columns as they are, that hold less than `least` of every benchmark item."""
     kept = docs
-    for items in _blocks(docs, benchmark):
+    for items in _blocks(benchmark, least):
         sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(texts: list, sent=sent) -> list:
-            hit = {place for place, *_ in _alignments(texts, sent.value, least)}
+            hit = {place for place, *_ in _alignments(texts, sent.value)}
             return [i not in hit for i in range(len(texts))]
 
         kept = filtered(kept, clean)
     return kept
 
 
-def _blocks(texts: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark's items with their seeds, some BLOCK_BYTES of text at a time."""
+def _blocks(benchmark: DataFrame, least: float) -> Iterator[Items]:
+    """The benchmark's items with their word pairs, some BLOCK_BYTES of text at a time."""
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        every = cut_items(sorted(map(tuple, rows), key=repr))
-        yield rarer_half(every, _document_counts(texts, every))
+        yield cut_items(sorted(map(tuple, rows), key=repr), least)
 
 
-def _document_counts(texts: DataFrame, items: Items) -> dict[int, int]:
-    """Documents that hold each n-gram of a block of items."""
-    sent = texts.sparkSession.sparkContext.broadcast(np.unique(items.seeds))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = sent.value
-        counts = np.zeros(len(seeds), np.int64)
-        for batch in batches if len(seeds) else ():
-            for text in batch.column(0):
-                grams = shingle_hashes(_words(text.as_py()), SEED_WORDS)
-                at = np.minimum(np.searchsorted(seeds, grams), len(seeds) - 1)
-                counts[np.unique(at[seeds[at] == grams])] += 1
-        hit = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(as_signed(seeds[hit])), pa.array(counts[hit])], ["seed", "n"])
-
-    counted = texts.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n"))
-    return dict(map(tuple, counted.collect()))
-
-
-def _alignments(texts: list[str | None], items: Items, least: float) -> Iterator[tuple]:
-    """(place of the text, item, similarity, last word) of each passage that holds `least` of a part."""
+def _alignments(texts: list[str | None], items: Items) -> Iterator[tuple]:
+    """(place of the text, item, similarity, last word) of each passage that holds enough of a part."""
     matches = [(i, match) for i, text in enumerate(texts) for match in _matches(text, items)]
     for at in range(0, len(matches), _TOGETHER):
         now = matches[at : at + _TOGETHER]
         best, end = align([items.words[m[0]] for _, m in now], [m[2] for _, m in now])
         for (i, (part, start, _)), score, last in zip(now, best, end):
-            if (share := score / len(items.words[part])) >= least:
-                yield i, items.ids[part], float(share), start + int(last)
+            if score >= items.needed[part]:
+                yield i, items.ids[part], float(score / items.sizes[part]), start + int(last)
 
 
-def _aligned(texts: DataFrame, items: Items, least: float, schema: str) -> DataFrame:
+def _aligned(texts: DataFrame, items: Items, schema: str) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(items)
 
     def convert(columns: dict) -> dict:
-        found = list(_alignments(columns["text"], sent.value, least))
+        found = list(_alignments(columns["text"], sent.value))
         return {
             "doc_id": [columns["doc_id"][i] for i, *_ in found], "item_id": [f[1] for f in found],
             "similarity": [f[2] for f in found], "last_word": [f[3] for f in found],
