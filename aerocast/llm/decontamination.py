@@ -21,6 +21,7 @@ from aerocast.llm.tables import filtered, in_batches
 from aerocast.llm.text import encoded, shingle_hashes, word_hashes
 
 SHORTEST = 3  # words of the shortest item that is looked for
+EVIDENCE = 8  # least alignment score; fewer words in a row are common phrases in any text
 PART = 128  # words of an item that are aligned together; longer items are searched in parts
 BLOCK_BYTES = 4 << 20  # text of the items that go to the tasks at once
 MISMATCH = GAP = 1.0  # costs; a matching word scores 1
@@ -67,8 +68,11 @@ def cut_items(rows: list[tuple], least: float) -> Items:
 
 
 def needed_score(sizes: np.ndarray, least: float) -> np.ndarray:
-    """Alignment score from which on a text holds a part of so many words."""
-    return least * sizes
+    """Alignment score from which on a text holds a part of so many words.
+
+    An item of up to EVIDENCE words must be there whole: with one word changed it is another question.
+    """
+    return np.maximum(least * sizes, np.minimum(EVIDENCE, sizes))
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +132,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> D
     Args:
         docs: `doc_id` and `text`; other columns are ignored.
         benchmark: `item_id` and `text`; rows of one item_id are parts of it.
-        least: alignment score per word of the item (or part of PART words) from which on it counts.
+        least: alignment score per word of the item (or part of PART words) from which on it counts,
+            if the score is also EVIDENCE or more, or the whole item where that is shorter.
 
     Returns one row per pair found: doc_id, item_id, similarity (of its best passage) and last_word,
     where that passage ends. Null and empty texts match nothing, nor do items with fewer than
@@ -144,7 +149,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> D
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.4) -> DataFrame:
-    """The rows of `docs`, all columns as they are, that hold less than `least` of every benchmark item."""
+    """The rows of `docs`, all columns as they are, that hold no benchmark item as `contaminated` finds them."""
     kept = docs
     for items in _blocks(benchmark, least):
         sent = docs.sparkSession.sparkContext.broadcast(items)
