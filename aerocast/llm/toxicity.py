@@ -118,7 +118,10 @@ def marginals(evidence: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> n
 
 
 def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) -> ToxicityModel:
-    """Fit a model; without texts of both labels every score is 0 or, if all are toxic, 1."""
+    """Fit a model; without texts of both labels every score is 0 or, if all are toxic, 1.
+
+    Where no word tells toxic texts from clean ones, nothing can be found and every score is 0.
+    """
     toxic = np.array(toxic, bool)
     model = ToxicityModel(np.zeros(SLOTS, np.float32), -4.0, np.zeros((2, 2), np.float32), -30.0, 0.0)
     if toxic.all() or not toxic.any():
@@ -135,14 +138,19 @@ def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) ->
     rng, chains, tags = np.random.default_rng(seed), [], []
     for s, label in zip(slots, toxic):
         tag = telling[s].any(axis=1) & label
-        for at in range(0, len(s) - CHAIN + 1, CHAIN) if len(s) >= CHAIN else ():
+        for at in range(0, len(s), CHAIN):
             chains.append(s[at : at + CHAIN]), tags.append(tag[at : at + CHAIN])
-    if len(chains):
-        x, y = np.stack(chains), np.stack(tags)
-        hit = np.flatnonzero(y.any(axis=1))
-        rest = np.setdiff1d(np.arange(len(y)), hit)
-        pick = np.concatenate([hit, rng.permutation(rest)[: 4 * len(hit) + 4000]])
-        _descend(model, x[pick], y[pick].astype(np.float32), rounds, rng)
+    hit = np.flatnonzero([t.any() for t in tags])
+    if not len(hit):
+        return model
+    rest = np.setdiff1d(np.arange(len(tags)), hit)
+    pick = np.concatenate([hit, rng.permutation(rest)[: 4 * len(hit) + 4000]])
+    # A text's last chain is mostly shorter; places behind its last word are not words.
+    sizes = np.array([len(tags[i]) for i in pick])
+    word = np.arange(CHAIN) < sizes[:, None]
+    x, y = np.zeros((*word.shape, slots[0].shape[1]), np.int32), np.zeros(word.shape, np.float32)
+    x[word], y[word] = np.concatenate([chains[i] for i in pick]), np.concatenate([tags[i] for i in pick])
+    _descend(model, x, y, word, rounds, rng)
 
     lengths = np.array([len(s) for s in slots])
     p = marginals(np.concatenate([model.evidence(s) for s in slots]), lengths, model.steps)
@@ -157,15 +165,19 @@ def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) ->
     return model
 
 
-def _descend(model: ToxicityModel, x: np.ndarray, y: np.ndarray, rounds: int, rng: np.random.Generator) -> None:
-    """AdaGrad on the likelihood of the tags, expected minus observed counts."""
+def _descend(model: ToxicityModel, x: np.ndarray, y: np.ndarray, word: np.ndarray, rounds: int, rng: np.random.Generator) -> None:
+    """AdaGrad on the likelihood of the tags, expected minus observed counts.
+
+    Places where `word` is false count as certain clean words, as in `marginals`, and teach nothing.
+    """
     squares, bias_square, step_square = np.ones(SLOTS, np.float32), 1.0, np.ones((2, 2))
     for _ in range(rounds):
         order = rng.permutation(len(x))
         for at in range(0, len(order), 64):
-            slots, tags = x[order[at : at + 64]], y[order[at : at + 64]]
-            expected, pairs = forward_backward(model.evidence(slots.reshape(-1, slots.shape[2])).reshape(tags.shape).T.copy(), model.steps, transitions=True)
-            error = expected.T - tags
+            slots, tags, real = x[order[at : at + 64]], y[order[at : at + 64]], word[order[at : at + 64]]
+            evidence = np.where(real, model.evidence(slots.reshape(-1, slots.shape[2])).reshape(tags.shape), np.float32(-30))
+            expected, pairs = forward_backward(evidence.T.copy(), model.steps, transitions=True)
+            error = np.where(real, expected.T - tags, np.float32(0))
             gradient = np.zeros(SLOTS, np.float32)
             np.add.at(gradient, slots, np.broadcast_to(error[:, :, None], slots.shape))
             squares += gradient**2
