@@ -14,6 +14,7 @@ from aerocast.llm.licence_scan import scan_licences
 from aerocast.llm.near_duplicates import near_duplicates
 from aerocast.llm.quality_rules import mask, passes, rule_ledger
 from aerocast.llm.repeated_passages import remove_repeats
+from aerocast.llm.resharding import reshard
 from aerocast.llm.source_mixing import mix_sources
 from aerocast.llm.tables import document_part, landed
 from aerocast.llm.token_counts import count_tokens
@@ -81,3 +82,13 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each document under a model of four fifths of them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return score_texts(landed(spark, data_dir, "documents"), document_part("doc_id", 5) == 1, path)
+
+
+def resharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Shard and place of each document once the files it landed in are made shards of equal size."""
+    docs = landed(spark, data_dir, "documents").select("*", F.col("_metadata.file_path").alias("_file"))
+    text = F.coalesce("text", F.lit(""))
+    return reshard(docs, shards, current="_file").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )

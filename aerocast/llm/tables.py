@@ -17,9 +17,9 @@ def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """`df` written once to the shared folder and read back, so that nothing before it runs again."""
-    return write_table(df, work_dir(df.sparkSession, name))
+    return write_table(df, work_dir(df.sparkSession, name), partition_by)
 
 
 def in_batches(df: DataFrame, schema: str, convert: Callable[[dict[str, list]], dict]) -> DataFrame:
