@@ -57,8 +57,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, learned from three quarters of the labelled ones."""
-    docs = landed(spark, data_dir, "documents")
-    model = toxicity.train_on(docs.where(document_part("doc_id", 4) != 2), landed(spark, data_dir, "labels"))
+    docs, labels = landed(spark, data_dir, "documents"), landed(spark, data_dir, "labels")
+    # Labels of held-out documents must not even decide which others are drawn for training.
+    known = document_part("doc_id", 4) != 2
+    model = toxicity.train_on(docs.where(known), labels.where(known))
     scored = toxicity.tag_toxicity(docs, model)
     return scored.select(
         "doc_id", (document_part("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "spans"
