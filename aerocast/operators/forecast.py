@@ -23,6 +23,7 @@ from aerocast.functions.expressions import aqi_band
 from aerocast.operators import features as FE
 from aerocast.operators import training as T
 from aerocast.sources.feeds import WEATHER_MEASURES
+from aerocast.sources.tables import date_range
 
 PREDICTED = ["pm25_rolling_3d", "pm25_lag_1d", "pm25_lag_2d", "pm25_lag_3d", "pm25_nearby_avg"]
 
@@ -49,13 +50,6 @@ def _features_of(rows: DataFrame, edges: DataFrame, value: str = "pm25") -> Data
     return FE.with_nearby_average(f, edges)
 
 
-def _score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score rows carrying weather and engineered columns with each sensor's model."""
-    scored_sets = T.feature_sets(rows.withColumn("pm25", F.lit(None).cast("double")))
-    chosen = scored_sets.join(models.select("sensor_id", "feature_set"), ["sensor_id", "feature_set"], "left_semi")
-    return T.score(chosen, models)
-
-
 def forecast_direct(spine: DataFrame, stored: DataFrame, edges: DataFrame, models: DataFrame, leads=range(0, 7)) -> DataFrame:
     """Score stored features of each spine day, fill missing values, recompute features.
 
@@ -66,7 +60,7 @@ def forecast_direct(spine: DataFrame, stored: DataFrame, edges: DataFrame, model
     eng = stored.select("sensor_id", "date", *FE.ENGINEERED)
     rows = spine.join(eng, ["sensor_id", "date"], "left")
     targets = rows.where(F.col("lead").between(lead_lo, lead_hi))
-    pred = _score_rows(targets, models)
+    pred = T.score(targets, models)
     filled = spine.join(pred, ["sensor_id", "date"], "left").withColumn("filled", F.coalesce("pm25", "predicted_pm25"))
     feats = _features_of(filled.drop("pm25").withColumnRenamed("filled", "pm25"), edges)
     out = feats.join(pred, ["sensor_id", "date"]).where(F.col("lead").between(lead_lo, lead_hi))
@@ -94,7 +88,7 @@ def forecast_recursive(spine: DataFrame, edges: DataFrame, models: DataFrame, le
     for lead in leads:
         feats = _features_of(state.drop(*scored_cols[1:]), edges, value="value")
         day = feats.where(F.col("lead") == lead)
-        pred = _score_rows(day, models).withColumnRenamed("predicted_pm25", "_p")
+        pred = T.score(day, models).withColumnRenamed("predicted_pm25", "_p")
         upd = day.join(pred, ["sensor_id", "date"]).select(
             "sensor_id",
             "date",
@@ -121,6 +115,42 @@ def forecast_recursive(spine: DataFrame, edges: DataFrame, models: DataFrame, le
     )
 
 
+def backtest(joined: DataFrame, weather: DataFrame, edges: DataFrame, origins: list[dt.date], days: int = 7) -> DataFrame:
+    """Forecasts of the `days` from each of `origins` on, as they would have been made on that day.
+
+    Args:
+        joined: each sensor-day's value, engineered features and weather.
+        weather: one row per sensor and day; a day without one gets no forecast.
+        edges: each sensor's neighbours.
+
+    Per origin, models are trained on earlier rows alone, and values from the origin on are hidden
+    from the features, those of neighbours included. The weather of the forecast days stands in for
+    its forecast. All origins advance together: a sensor as of one origin is a series of its own,
+    numbered sensor_id * len(origins) + place of the origin, so ids must stay below 2**63 / len(origins).
+    Returns sensor_id, origin, date, lead and predicted_pm25.
+    """
+    n, starts = len(origins), F.array(*[F.lit(o) for o in origins])
+    series_id = lambda sensor, place: (F.col(sensor) * n + place).alias(sensor)
+
+    models = T.best_model_per_sensor(T.models_as_of(joined, origins), "origin")
+    place = F.array_position(starts, F.col("origin")) - 1
+    models = models.select(series_id("sensor_id", place), "base_score", "feature_names", "nodes").checkpoint(eager=True)
+
+    near = F.filter(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: F.datediff("date", F.get(starts, k)).between(-days, days - 1))
+    windows = weather.select("sensor_id", "date", *WEATHER_MEASURES, F.explode(near).alias("place")).withColumn("origin", F.get(starts, F.col("place")))
+    spine = windows.join(joined.select("sensor_id", "date", "pm25"), ["sensor_id", "date"], "left").select(
+        series_id("sensor_id", F.col("place")), "date", F.datediff("date", "origin").alias("lead"),
+        F.when(F.col("date") < F.col("origin"), F.col("pm25")).alias("pm25"), *WEATHER_MEASURES,
+    )
+    pairs = edges.select("sensor_id", "neighbor_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("place"))
+    pairs = pairs.select(series_id("sensor_id", F.col("place")), series_id("neighbor_id", F.col("place")))
+    made = forecast_recursive(spine, pairs, models, range(days)).withColumn("place", F.pmod("sensor_id", F.lit(n)).cast("int"))
+    return made.select(
+        F.expr(f"(sensor_id - place) div {n}").alias("sensor_id"), F.get(starts, F.col("place")).alias("origin"), "date",
+        F.col("days_before_forecast_day").alias("lead"), "predicted_pm25",
+    )
+
+
 def hindcast_join(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Day-ahead forecasts with their outcomes; a sensor with no outcome at all keeps its rows.
 
@@ -166,6 +196,12 @@ def latest_issue(stored: DataFrame) -> DataFrame:
     return last.select(*key, "_last.predicted_pm25")
 
 
+def run_of(stored: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """The forecasts that the run of `as_of` stored for that day and the ones after it, as last issued."""
+    week = date_range(stored, as_of, as_of + dt.timedelta(days=days - 1))
+    return latest_issue(week.where(F.col("days_before_forecast_day") == F.datediff("date", F.lit(as_of))))
+
+
 def error_by_lead(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     """Forecast error per lead of 0 to 6 days, for each sensor and, with a null sensor_id, the network."""
     issued = forecasts.where(F.col("days_before_forecast_day").between(0, 6) & F.col("predicted_pm25").isNotNull())
@@ -211,14 +247,13 @@ def monitoring_rows(scored: DataFrame, winners: DataFrame, as_of: dt.date, month
 
 
 def forecast_with_locations(forecasts: DataFrame, locations: DataFrame) -> DataFrame:
-    """Attach coordinates, city and street; any row without coordinates fails the job."""
-    j = forecasts.join(locations.select("sensor_id", "latitude", "longitude", "city", "street"), "sensor_id", "left")
-    # The check sits in an output column, so the optimizer cannot prune it away.
-    checked = F.when(
-        F.col("latitude").isNull() | F.col("longitude").isNull(),
-        F.raise_error(F.concat(F.lit("forecast row without coordinates for sensor "), F.col("sensor_id").cast("string"))),
-    ).otherwise(F.col("latitude"))
-    return j.withColumn("latitude", checked)
+    """Attach coordinates, city and street. Raises ValueError, before any row is returned, when a
+    sensor of the forecasts has no coordinates."""
+    located = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    lost = forecasts.select("sensor_id").join(located, "sensor_id", "left_anti").first()
+    if lost:
+        raise ValueError(f"forecast rows without coordinates for sensor {lost['sensor_id']}")
+    return forecasts.join(located.select("sensor_id", "latitude", "longitude", "city", "street"), "sensor_id")
 
 
 def forecast_json_records(located: DataFrame) -> DataFrame:

@@ -101,6 +101,40 @@ def validation_report(readings: DataFrame, weather: DataFrame) -> DataFrame:
     return readings_rules(readings).unionByName(weather_rules(weather))
 
 
+def in_range(weather: DataFrame) -> DataFrame:
+    """`weather` with null in place of NaN and of values outside their accepted range."""
+    limits = {column: (lo, hi) for _, column, lo, hi in WEATHER_RANGES}
+    for c in WEATHER_MEASURES:
+        lo, hi = limits.get(c, (None, None))
+        v = nan_to_null(F.col(c))
+        ok = (F.lit(True) if lo is None else v >= lo) & (F.lit(True) if hi is None else v <= hi)
+        weather = weather.withColumn(c, F.when(ok, v))
+    return weather
+
+
+def weather_forecast_error(forecasts: DataFrame, recorded: DataFrame) -> DataFrame:
+    """How far forecasts miss the weather recorded later, per measure and lead in days.
+
+    Args:
+        forecasts: sensor_id, date, the measures, and `day`, on which the forecast was made. Each
+            counts, also where several are for the same day.
+        recorded: sensor_id, date and the measures, one row per sensor and day.
+
+    Pairs in which either side is null or NaN do not count. Between two wind directions the error is
+    the smaller angle, so 350 and 10 degrees differ by 20.
+    """
+    record = recorded.select("sensor_id", "date", *[nan_to_null(F.col(m)).alias(f"_{m}") for m in WEATHER_MEASURES])
+    pairs = forecasts.join(record, ["sensor_id", "date"])
+    errors = [nan_to_null(F.col(m)) - F.col(f"_{m}") for m in WEATHER_MEASURES]
+    turn = WEATHER_MEASURES.index("wind_direction_10m_dominant")
+    errors[turn] = F.abs(F.pmod(errors[turn] + 180, F.lit(360.0)) - 180)
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), e.alias("error")) for m, e in zip(WEATHER_MEASURES, errors)])
+    rows = pairs.select(F.datediff("date", "day").alias("lead"), F.inline(each)).where(F.col("error").isNotNull())
+    return rows.groupBy("measure", "lead").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("error")).alias("mae"), F.avg(F.col("error") * F.col("error")).alias("mse")
+    )
+
+
 def weather_coverage(series: DataFrame, weather_keys: DataFrame) -> DataFrame:
     """Per sensor: days in its reading span (first to last daily value), days with a
     weather row, days without one and the first of those.
@@ -119,10 +153,3 @@ def weather_coverage(series: DataFrame, weather_keys: DataFrame) -> DataFrame:
         F.count_if(F.col("_w").isNull()).alias("missing_days"),
         F.min(F.when(F.col("_w").isNull(), F.col("date"))).alias("first_missing"),
     )
-
-
-def require(report: DataFrame, allow: list[str] | None = None) -> None:
-    """Raise when a rule outside `allow` fails; the report is a handful of rows."""
-    failed = [r["rule"] for r in report.where(~F.col("success")).select("rule").collect() if r["rule"] not in (allow or [])]
-    if failed:
-        raise ValueError(f"expectation rules failed: {failed}")

@@ -139,6 +139,52 @@ def idw_surface(points: DataFrame, grid: Grid, power: float = 2.0, metric: str =
     return total.select("date", "ix", "iy", "longitude", "latitude", (F.col("num") / F.col("den")).alias("value"))
 
 
+def leave_one_out(points: DataFrame, power: float = 2.0, block_points: int = 1024) -> DataFrame:
+    """What the surface of each day would show at each point's place if that point were missing.
+
+    Args:
+        points: sensor_id, date, longitude, latitude and value, one row per sensor and day; rows
+            without coordinates or value are left out.
+        block_points: a day's points are split into blocks of about this many, and one task compares
+            two blocks, so no task holds a whole day of a large network.
+
+    Returns sensor_id, date, observed and estimated, which is null where the day has no other point.
+    Points at the same place count for each other. The own weight is left out of the sums rather than
+    taken off them, so a point has no trace in its estimate.
+    """
+    pts = points.select("sensor_id", "date", "longitude", "latitude", "value").dropna()
+    per_day = pts.groupBy("date").agg(F.ceil(F.count(F.lit(1)) / block_points).cast("int").alias("_blocks"))
+    own = pts.join(per_day, "date").withColumn("_own", F.pmod(F.xxhash64("sensor_id"), F.col("_blocks")).cast("int"))
+
+    def role(target, source, is_target, is_source):
+        return F.struct(target.alias("target"), source.alias("source"), F.lit(is_target).alias("is_target"), F.lit(is_source).alias("is_source"))
+
+    mine = F.col("_own")
+    roles = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda k: F.when(k == mine, F.array(role(k, k, True, True))).otherwise(
+        F.array(role(mine, k, True, False), role(k, mine, False, True))))
+    dealt = own.select("sensor_id", "date", "longitude", "latitude", "value", F.inline(F.flatten(roles)))
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        here, others = pdf[pdf["is_target"]], pdf[pdf["is_source"]]
+        d = np.hypot(here["longitude"].to_numpy()[:, None] - others["longitude"].to_numpy(), here["latitude"].to_numpy()[:, None] - others["latitude"].to_numpy())
+        d[d == 0] = ZERO_DISTANCE
+        same, v = here["sensor_id"].to_numpy()[:, None] == others["sensor_id"].to_numpy(), others["value"].to_numpy()
+        w = np.where(same, 0.0, 1.0 / d**power)
+        return here[["sensor_id", "date"]].assign(
+            observed=here["value"], num=w @ v, den=w.sum(axis=1),
+            lo=np.where(same, np.inf, v).min(axis=1, initial=np.inf), hi=np.where(same, -np.inf, v).max(axis=1, initial=-np.inf),
+        )
+
+    schema = "sensor_id bigint, date date, observed double, num double, den double, lo double, hi double"
+    sums = spread_by(dealt, "date", "target", "source").groupBy("date", "target", "source").applyInPandas(compare, schema)
+    total = sums.groupBy("sensor_id", "date").agg(
+        F.first("observed").alias("observed"), F.sum("num").alias("num"), F.sum("den").alias("den"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+    # Rounding must not carry a mean beyond the values that it is the mean of.
+    mean = F.greatest(F.least(F.col("num") / F.col("den"), F.col("hi")), F.col("lo"))
+    return total.select("sensor_id", "date", "observed", F.when(F.col("den") > 0, mean).alias("estimated"))
+
+
 def surface_color_scale(cells: DataFrame, levels: int = 512, floor_value: float = 0.0, ceiling: float = 500.0) -> DataFrame:
     """Colour level of every cell on a `levels`-step ramp scaled per day.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.functions.expressions import parse_decimal, parse_integer, parse_station_date
+from aerocast.functions.expressions import parse_decimal, parse_integer, parse_station_date, trimmed
 from aerocast.sources.station_files import CSV_FIELDS, parsed_lines, station_csv_scan, station_header_parse
 
 
@@ -105,28 +105,6 @@ def geocode_fallback(sites: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def resolved_locations(sites: DataFrame, places: DataFrame) -> DataFrame:
-    """Accepted sensors with street, city, country and coordinates (own, else geocoded)."""
-    header = station_header_parse(sites).where(F.col("status") == "ok")
-    geo = geocode_fallback(sites, places).select(
-        "sensor_id", F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lon")
-    )
-    own = sites.select("sensor_id", "latitude", "longitude")
-    has_own = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    return (
-        header.join(own, "sensor_id")
-        .join(geo, "sensor_id", "left")
-        .select(
-            "sensor_id",
-            "street",
-            "city",
-            "country",
-            F.when(has_own, F.col("latitude")).otherwise(F.col("g_lat")).alias("latitude"),
-            F.when(has_own, F.col("longitude")).otherwise(F.col("g_lon")).alias("longitude"),
-        )
-    )
-
-
 def located_sensors(sites: DataFrame, places: DataFrame) -> DataFrame:
     """Every sensor with coordinates, its own or else those of its place name, with street and city."""
     own = sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -207,7 +185,7 @@ def type_check_report(history: DataFrame) -> DataFrame:
     parsers = {"date": parse_station_date, "count": parse_integer}
     aggs = []
     for c in CSV_FIELDS:
-        t = F.trim(F.col(c))
+        t = trimmed(c)
         filled = t.isNotNull() & (t != "")
         parse = parsers.get(c, parse_decimal)
         aggs.append(F.count_if(filled).alias(f"{c}__checked"))

@@ -1,14 +1,17 @@
 """Model search per sensor: feature views, chronological splits, fits, selection and scoring.
 
 Every sensor gets its own models. Fitting and scoring run in Python workers through
-grouped `applyInPandas` / `cogroup`, one group per (feature set, sensor) or per
-sensor. A group holds one sensor's daily rows, bounded by its history's length in
-days, never by the raw reading volume. Splits, metrics comparisons, selection and
-bookkeeping are plain DataFrame operations.
+grouped `applyInPandas` / `cogroup`, one group per sensor: its rows are shuffled once and
+binned once for all feature sets. A group holds one sensor's daily rows, bounded by its
+history's length in days, never by the raw reading volume. Splits, metrics comparisons,
+selection and bookkeeping are plain DataFrame operations.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -29,6 +32,11 @@ FEATURE_SETS = [
     ("complete", ["pm25_lag_1d", "pm25_lag_2d", "pm25_lag_3d", "pm25_rolling_3d", "pm25_nearby_avg"]),
 ]
 SET_ORDER = {name: i for i, (name, _) in enumerate(FEATURE_SETS)}
+# Every column that some feature set uses; the last set has them all.
+ALL_FEATURES = [*WEATHER_MEASURES, *FEATURE_SETS[-1][1]]
+
+# A sensor is trained on when it has this many labelled rows, and this many of them are test rows.
+MIN_ROWS, MIN_TEST, TRAIN_SHARE = 10, 2, 0.8
 
 NODE_TYPE = (
     "array<struct<tree:int,node:int,feature:int,threshold:double,missing_left:boolean,left:int,right:int,value:double>>"
@@ -52,7 +60,8 @@ def feature_view_join(features: DataFrame, weather: DataFrame, how: str = "left"
 
 
 def feature_sets(joined: DataFrame) -> DataFrame:
-    """One row per joined row and feature set: (sensor_id, date, feature_set, features, label)."""
+    """One row per joined row and feature set: (sensor_id, date, feature_set, features, label), and
+    `split` where the rows have one."""
     sets = F.array(
         *[
             F.struct(
@@ -62,12 +71,13 @@ def feature_sets(joined: DataFrame) -> DataFrame:
             for name, _ in FEATURE_SETS
         ]
     )
-    return joined.select("sensor_id", "date", F.col("pm25").alias("label"), F.explode(sets).alias("_s")).select(
-        "sensor_id", "date", F.col("_s.feature_set").alias("feature_set"), F.col("_s.features").alias("features"), "label"
+    split = [c for c in joined.columns if c == "split"]
+    return joined.select("sensor_id", "date", F.col("pm25").alias("label"), *split, F.explode(sets).alias("_s")).select(
+        "sensor_id", "date", F.col("_s.feature_set").alias("feature_set"), F.col("_s.features").alias("features"), "label", *split
     )
 
 
-def training_tasks(sets: DataFrame, min_rows: int = 10, min_test: int = 2, train_share: float = 0.8) -> DataFrame:
+def training_tasks(sets: DataFrame, min_rows: int = MIN_ROWS, min_test: int = MIN_TEST, train_share: float = TRAIN_SHARE) -> DataFrame:
     """(feature_set, sensor_id) pairs with enough labelled rows, with their split sizes."""
     n = sets.where(F.col("label").isNotNull()).groupBy("feature_set", "sensor_id").agg(F.count(F.lit(1)).alias("n"))
     train = F.floor(F.col("n") * train_share).cast("bigint")
@@ -77,66 +87,85 @@ def training_tasks(sets: DataFrame, min_rows: int = 10, min_test: int = 2, train
     )
 
 
-def train_test_split(sets: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Labelled rows of each task with split 'train' for the first train_size rows by date, else 'test'."""
-    rows = sets.where(F.col("label").isNotNull()).join(
-        tasks.select("feature_set", "sensor_id", "train_size"), ["feature_set", "sensor_id"]
-    )
-    w = Window.partitionBy("feature_set", "sensor_id").orderBy("date")
-    return rows.withColumn(
-        "split", F.when(F.row_number().over(w) <= F.col("train_size"), F.lit("train")).otherwise(F.lit("test"))
-    ).drop("train_size")
+def train_test_split(joined: DataFrame, min_rows: int = MIN_ROWS, min_test: int = MIN_TEST, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Labelled rows of the sensors that can be trained on, with split 'train' for the first
+    `train_share` of each sensor's rows by date and 'test' for the rest.
 
+    All feature sets of a sensor share its rows, so the split is made before they are formed.
+    """
+    labelled = joined.where(F.col("pm25").isNotNull())
+    sensor = Window.partitionBy("sensor_id")
+    n = F.count(F.lit(1)).over(sensor)
+    train = F.floor(n * train_share)
+    return (
+        labelled.select("*", F.row_number().over(sensor.orderBy("date")).alias("_rn"), n.alias("_n"), train.alias("_train"))
+        .where((F.col("_n") >= min_rows) & (F.col("_n") - F.col("_train") >= min_test))
+        .withColumn("split", F.when(F.col("_rn") <= F.col("_train"), F.lit("train")).otherwise(F.lit("test")))
+        .drop("_rn", "_n", "_train")
+    )
 
-def _matrix(features: pd.Series) -> np.ndarray:
-    if len(features) == 0:
-        return np.zeros((0, 0))
-    return np.vstack([np.asarray([np.nan if v is None else v for v in f], dtype=np.float64) for f in features])
 
+def search_models(X: np.ndarray, y: np.ndarray, train: int, params: B.BoostParams, restarts: int = 1) -> list[dict]:
+    """A model for each feature set and restart from one sensor's rows in date order.
 
-def _fit_kernel(params: B.BoostParams, restarts: int):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        name = pdf["feature_set"].iloc[0]
-        train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        Xtr, ytr = _matrix(train["features"]), train["label"].to_numpy(np.float64)
-        Xte, yte = _matrix(test["features"]), test["label"].to_numpy(np.float64)
-        out = []
-        # Without subsampling every restart fits the same model, so one fit serves all.
-        fits = restarts if params.subsample < 1.0 else 1
+    Columns of `X` are ALL_FEATURES. The first `train` rows are binned once and teach all models;
+    the others test them.
+    """
+    data, out = B.binned(X[:train], params.max_bins), []
+    # Without subsampling every restart fits the same model, so one fit serves all.
+    fits = restarts if params.subsample < 1.0 else 1
+    for name, _ in FEATURE_SETS:
+        names = feature_names(name)
+        columns = [ALL_FEATURES.index(c) for c in names]
         for r in range(restarts):
             seed = SEED_STEP * r
             if r < fits:
-                p = B.BoostParams(**{**params.__dict__, "seed": seed})
-                base, nodes = B.fit(Xtr, ytr, p)
-                r2, mse = B.r2_mse(yte, B.predict(base, nodes, Xte)) if len(yte) else (None, None)
-                last = (base, nodes, r2, mse)
-            base, nodes, r2, mse = last
-            out.append(
-                {
-                    "feature_set": name,
-                    "sensor_id": int(pdf["sensor_id"].iloc[0]),
-                    "restart": r,
-                    "seed": seed,
-                    "r2": r2,
-                    "mse": mse,
-                    "train_size": len(train),
-                    "test_size": len(test),
-                    "base_score": base,
-                    "feature_names": feature_names(name),
-                    "nodes": [dict(zip(B.NODE_FIELDS, n)) for n in nodes],
-                }
-            )
-        return pd.DataFrame(out)
+                base, nodes = B.fit(data.columns(columns), y[:train], dataclasses.replace(params, seed=seed))
+                r2, mse = B.r2_mse(y[train:], B.predict(base, nodes, X[train:][:, columns]))
+                nodes = [dict(zip(B.NODE_FIELDS, n)) for n in nodes]
+            out.append({
+                "feature_set": name, "restart": r, "seed": seed, "r2": r2, "mse": mse, "train_size": train, "test_size": len(y) - train,
+                "base_score": base, "feature_names": names, "nodes": nodes,
+            })
+    return out
 
-    return kernel
+
+def _inputs(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.select("sensor_id", "date", *more, *[F.col(c).cast("double").alias(c) for c in ["pm25", *ALL_FEATURES]])
 
 
 def train_sensor_models(split_rows: DataFrame, params: B.BoostParams = B.BoostParams(), restarts: int = 1) -> DataFrame:
-    """Fit boosted trees per (feature set, sensor) on train rows; test metrics per restart."""
-    cols = split_rows.select("feature_set", "sensor_id", "date", "features", "label", "split")
-    tasks = spread_by(cols, "feature_set", "sensor_id")
-    return tasks.groupBy("feature_set", "sensor_id").applyInPandas(_fit_kernel(params, restarts), MODEL_SCHEMA)
+    """Fit boosted trees per feature set and sensor on the train rows of `train_test_split`; test metrics per restart."""
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        train = int((pdf["split"] == "train").sum())
+        models = search_models(pdf[ALL_FEATURES].to_numpy(np.float64), pdf["pm25"].to_numpy(np.float64), train, params, restarts)
+        return pd.DataFrame(models).assign(sensor_id=int(pdf["sensor_id"].iloc[0]))
+
+    return spread_by(_inputs(split_rows, "split"), "sensor_id").groupBy("sensor_id").applyInPandas(search, MODEL_SCHEMA)
+
+
+def models_as_of(joined: DataFrame, origins: list[dt.date], params: B.BoostParams = B.BoostParams()) -> DataFrame:
+    """Each sensor's models as they would have been trained at the start of each of `origins`.
+
+    One row per origin, feature set and sensor that has enough labelled rows before the origin;
+    later rows have no part in it. A sensor's rows are shuffled once for all origins.
+    """
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        X, y, out = pdf[ALL_FEATURES].to_numpy(np.float64), pdf["pm25"].to_numpy(np.float64), []
+        for origin in origins:
+            n = int((pdf["date"] < origin).sum())
+            train = int(n * TRAIN_SHARE)
+            if n >= MIN_ROWS and n - train >= MIN_TEST:
+                out += [m | {"origin": origin} for m in search_models(X[:n], y[:n], train, params)]
+        return pd.DataFrame(out, columns=columns).assign(sensor_id=int(pdf["sensor_id"].iloc[0]))
+
+    schema = f"origin date, {MODEL_SCHEMA}"
+    columns = joined.sparkSession.createDataFrame([], schema).columns
+    rows = joined.where(F.col("pm25").isNotNull() & (F.col("date") < F.lit(max(origins))))
+    return spread_by(_inputs(rows), "sensor_id").groupBy("sensor_id").applyInPandas(search, schema)
 
 
 def best_restart(models: DataFrame) -> DataFrame:
@@ -145,10 +174,11 @@ def best_restart(models: DataFrame) -> DataFrame:
     return models.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def best_model_per_sensor(models: DataFrame) -> DataFrame:
-    """Per sensor, the feature set with the highest test R²; the earlier set wins a tie."""
+def best_model_per_sensor(models: DataFrame, *also: str) -> DataFrame:
+    """Per sensor, and per value of the columns `also`, the feature set with the highest test R²; the
+    earlier set wins a tie."""
     order = F.create_map(*[x for name, i in SET_ORDER.items() for x in (F.lit(name), F.lit(i))])
-    w = Window.partitionBy("sensor_id").orderBy(F.col("r2").desc_nulls_last(), order[F.col("feature_set")])
+    w = Window.partitionBy("sensor_id", *also).orderBy(F.col("r2").desc_nulls_last(), order[F.col("feature_set")])
     return models.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -164,38 +194,42 @@ def feature_importance(models: DataFrame) -> DataFrame:
 
 def _score_kernel(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
     if rows.empty or models.empty:
-        return pd.DataFrame(
-            {
-                "sensor_id": pd.Series([], dtype="int64"),
-                "date": pd.Series([], dtype="object"),
-                "predicted_pm25": pd.Series([], dtype="float64"),
-            }
-        )
+        return rows[["sensor_id", "date"]].iloc[:0].assign(predicted_pm25=pd.Series(dtype="float64"))
     m = models.iloc[0]
-    X = _matrix(rows["features"])
-    p = B.predict(float(m["base_score"]), list(m["nodes"]), X)
-    return pd.DataFrame({"sensor_id": rows["sensor_id"].to_numpy(), "date": rows["date"].to_numpy(), "predicted_pm25": p})
+    X = rows[list(m["feature_names"])].to_numpy(np.float64)
+    return rows[["sensor_id", "date"]].assign(predicted_pm25=B.predict(float(m["base_score"]), list(m["nodes"]), X))
 
 
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Predictions for rows (sensor_id, date, features) with each sensor's one model.
+    """Predictions for rows (sensor_id, date, weather and engineered columns) with each sensor's one model.
 
     Rows and models meet in a cogroup by sensor, so a model travels once to the task
     scoring its sensor instead of being joined onto every row.
     """
-    r = rows.select("sensor_id", "date", "features")
-    m = models.select("sensor_id", "base_score", "nodes")
+    r = rows.select("sensor_id", "date", *[F.col(c).cast("double").alias(c) for c in ALL_FEATURES])
+    m = models.select("sensor_id", "base_score", "feature_names", "nodes")
     return r.groupBy("sensor_id").cogroup(m.groupBy("sensor_id")).applyInPandas(
         _score_kernel, "sensor_id bigint, date date, predicted_pm25 double"
     )
 
 
-def features_for(joined: DataFrame, models: DataFrame) -> DataFrame:
-    """Each row's feature vector in its sensor's model order (sensor_id, date, features)."""
-    sets = feature_sets(joined)
-    return sets.join(models.select("sensor_id", "feature_set"), ["sensor_id", "feature_set"], "left_semi").select(
-        "sensor_id", "date", "features", "label"
+def skipped_sensors(rows: DataFrame, sensors: DataFrame, locations: DataFrame, recent: dt.date) -> DataFrame:
+    """(sensor_id, reason) of the sensors whose history is not scored, for the first reason that applies.
+
+    Args:
+        rows: labelled rows of all sensors. `sensors`: further sensors, which may have no rows.
+        locations: sensors with coordinates.
+        recent: day on or after which a sensor must have a row.
+    """
+    counts = rows.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"), F.max("date").alias("_last"))
+    known = counts.join(sensors.select("sensor_id").distinct(), "sensor_id", "full")
+    known = known.join(locations.select("sensor_id", F.lit(True).alias("_located")), "sensor_id", "left")
+    reason = (
+        F.when(F.coalesce("_n", F.lit(0)) < MIN_ROWS, F.lit("few_rows"))
+        .when(F.col("_last") < F.lit(recent), F.lit("no_recent_rows"))
+        .when(F.col("_located").isNull(), F.lit("no_location"))
     )
+    return known.select("sensor_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def register_models(winners: DataFrame, registry: DataFrame | None, dataset_version: int | None = None) -> DataFrame:

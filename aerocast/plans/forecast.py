@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.functions.expressions import is_valid_pm25
 from aerocast.operators import features as FE
 from aerocast.operators import forecast as FC
 from aerocast.operators import quality as Q
@@ -18,52 +20,67 @@ from aerocast.plans.defaults import RUN_DATE
 from aerocast.plans.sql_common import LATEST_ISSUE_CTE, LOCATED_CTE, SERIES_CTE, WEATHER_CTE
 from aerocast.plans.stations import GEOCODE_CTE
 from aerocast.session import work_dir
-from aerocast.sources.station_files import station_header_parse
-from aerocast.sources.tables import read_table
+from aerocast.sources.tables import date_range, read_table
 
 
 class Context:
-    """Inputs every forecast job shares, built once per call from the landed tables."""
+    """Inputs of the jobs that train models and forecast, each built when it is first used."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date):
         self.spark, self.data_dir, self.as_of = spark, data_dir, as_of
-        self.sites = read_table(spark, data_dir, "sensor_sites")
-        self.series = R.daily_series(read_table(spark, data_dir, "station_readings")).persist()
         self.weather = Q.latest_fetch(read_table(spark, data_dir, "weather_days"))
-        self.edges = FE.nearest_sensors(self.sites).persist()
-        self.features = FE.air_quality_features(self.series, self.edges)
-        self._models = None
 
-    @property
+    @cached_property
+    def series(self) -> DataFrame:
+        return R.daily_series(read_table(self.spark, self.data_dir, "station_readings")).persist()
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return FE.nearest_sensors(read_table(self.spark, self.data_dir, "sensor_sites")).persist()
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return FE.air_quality_features(self.series, self.edges)
+
+    @cached_property
     def models(self) -> DataFrame:
         """Each sensor's winning model, trained on its labelled history."""
-        if self._models is None:
-            sets = T.feature_sets(T.feature_view_join(self.features, self.weather))
-            split = T.train_test_split(sets, T.training_tasks(sets))
-            winners = T.best_model_per_sensor(T.best_restart(T.train_sensor_models(split)))
-            self._models = winners.checkpoint(eager=True)
-        return self._models
+        split = T.train_test_split(T.feature_view_join(self.features, self.weather))
+        return T.best_model_per_sensor(T.best_restart(T.train_sensor_models(split))).checkpoint(eager=True)
 
     def spine(self) -> DataFrame:
         return FC.inference_spine(self.weather, self.series, self.as_of)
 
-    def locations(self) -> DataFrame:
-        names = station_header_parse(self.sites).select("sensor_id", "street", "city")
-        located = self.sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        return located.select("sensor_id", "latitude", "longitude").join(names, "sensor_id", "left")
-
-    def resolved_locations(self) -> DataFrame:
-        """Locations of all sensors: their own coordinates, else those of their place name."""
-        return located_sensors(self.sites, read_table(self.spark, self.data_dir, "place_names"))
-
     def forecasts(self, recursive: bool = True) -> DataFrame:
         if recursive:
             return FC.forecast_recursive(self.spine(), self.edges, self.models)
         return FC.forecast_direct(self.spine(), self.features, self.edges, self.models)
 
 
+def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return located_sensors(read_table(spark, data_dir, "sensor_sites"), read_table(spark, data_dir, "place_names"))
+
+
+def _stored_run(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    return FC.run_of(read_table(spark, data_dir, "stored_forecasts"), as_of)
+
+
+def _observed_days(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Daily values of the days from `first` to `last`; only their readings are read."""
+    return R.daily_series(date_range(read_table(spark, data_dir, "station_readings"), first, last, "measured_at"))
+
+
+def _last_observed_day(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """Daily values of the last day up to `as_of` that has any."""
+    readings = read_table(spark, data_dir, "station_readings").where(is_valid_pm25("pm25"))
+    day = date_range(readings, None, as_of, "measured_at").agg(F.max("measured_at")).first()[0]
+    return _observed_days(spark, data_dir, *[day.date() if day else as_of] * 2)
+
+
 def inference_spine(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    return Context(spark, data_dir, as_of).spine()
+    week = dt.timedelta(days=7)
+    weather = Q.latest_fetch(date_range(read_table(spark, data_dir, "weather_days"), as_of - week, as_of + week))
+    return FC.inference_spine(weather, _observed_days(spark, data_dir, as_of - week, as_of + week), as_of)
 
 
 def forecast_direct(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
@@ -76,6 +93,17 @@ def forecast_recursive(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_
     return Context(spark, data_dir, as_of).forecasts(recursive=True)
 
 
+def backtest_job(spark: SparkSession, data_dir: str, last: dt.date = RUN_DATE - dt.timedelta(days=6), weeks: int = 12) -> DataFrame:
+    """Forecasts of the `weeks` weeks up to the one that starts on `last`, each made by models that knew
+    only the days before it, beside what was observed."""
+    ctx = Context(spark, data_dir, last)
+    joined = T.feature_view_join(ctx.features, ctx.weather).checkpoint(eager=True)
+    origins = [last - dt.timedelta(weeks=k) for k in range(weeks)]
+    made = FC.backtest(joined, ctx.weather, ctx.edges, origins)
+    observed = ctx.series.select("sensor_id", "date", F.col("pm25").alias("observed"))
+    return made.join(observed, ["sensor_id", "date"], "left").select("sensor_id", "origin", "date", "lead", "predicted_pm25", "observed")
+
+
 def day_ahead_persistence(series: DataFrame) -> DataFrame:
     """Day-ahead forecasts issued from the series: tomorrow equals today."""
     return series.select("sensor_id", F.date_add("date", 1).alias("date"), F.col("pm25").alias("predicted_pm25"))
@@ -96,8 +124,7 @@ def monitoring_rows(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAT
     """The last 18 months of history scored by each sensor's winner, as lead-0 rows."""
     ctx = Context(spark, data_dir, as_of)
     joined = T.feature_view_join(ctx.features, ctx.weather)
-    rows = T.features_for(joined, ctx.models).where(F.col("label").isNotNull())
-    scored = T.score(rows, ctx.models).join(
+    scored = T.score(joined.where(F.col("pm25").isNotNull()), ctx.models).join(
         joined.select("sensor_id", "date", F.col("pm25").alias("label"), *FE.ENGINEERED), ["sensor_id", "date"]
     )
     return FC.monitoring_rows(scored, ctx.models, as_of)
@@ -105,9 +132,7 @@ def monitoring_rows(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAT
 
 def forecast_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast, as last issued, with its sensor's coordinates, city and street."""
-    forecasts = FC.latest_issue(read_table(spark, data_dir, "stored_forecasts"))
-    locations = located_sensors(read_table(spark, data_dir, "sensor_sites"), read_table(spark, data_dir, "place_names"))
-    return FC.forecast_with_locations(forecasts, locations)
+    return FC.forecast_with_locations(FC.latest_issue(read_table(spark, data_dir, "stored_forecasts")), _locations(spark, data_dir))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,44 +142,40 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_json_export(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE, out_dir: str | None = None) -> DataFrame:
-    """Write located forecasts as JSON records (one per line) with text dates; returns the records."""
-    ctx = Context(spark, data_dir, as_of)
-    records = FC.forecast_json_records(FC.forecast_with_locations(ctx.forecasts(), ctx.resolved_locations()))
-    path = out_dir or work_dir(spark, "forecast_json")
+    """Write the run's located forecasts as JSON records (one per line) with text dates; returns the records."""
+    located = FC.forecast_with_locations(_stored_run(spark, data_dir, as_of), _locations(spark, data_dir))
+    records, path = FC.forecast_json_records(located), out_dir or work_dir(spark, "forecast_json")
     records.write.mode("overwrite").json(path)
     return spark.read.schema(records.schema).json(path)
 
 
 def surface_inputs(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    ctx = Context(spark, data_dir, as_of)
-    return FC.surface_inputs(ctx.forecasts(), ctx.series, ctx.locations(), as_of)
+    """Map points of the run date: observations, or forecasts where there are none."""
+    today = _observed_days(spark, data_dir, as_of, as_of)
+    return FC.surface_inputs(_stored_run(spark, data_dir, as_of), today, _locations(spark, data_dir), as_of)
 
 
 def horizon_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    ctx = Context(spark, data_dir, as_of)
-    obs = ctx.series.where(F.col("date") <= F.lit(as_of))
-    return FC.horizon_calendar(ctx.forecasts(), obs, as_of)
+    """The date that each lead of the run's forecasts stands for, counted from the last observed day."""
+    return FC.horizon_calendar(_stored_run(spark, data_dir, as_of), _last_observed_day(spark, data_dir, as_of), as_of)
 
 
 def value_for_horizon(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    ctx = Context(spark, data_dir, as_of)
-    obs = ctx.series.where(F.col("date") <= F.lit(as_of))
-    fc = ctx.forecasts()
-    return FC.value_for_horizon(fc, obs, FC.horizon_calendar(fc, obs, as_of))
+    """Each sensor's observation on day 0 and the run's forecast for every later day."""
+    observed, run = _last_observed_day(spark, data_dir, as_of), _stored_run(spark, data_dir, as_of)
+    return FC.value_for_horizon(run, observed, FC.horizon_calendar(run, observed, as_of))
 
 
-def sensor_documents(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Per sensor: its day-ahead forecasts and whole daily history as one nested row."""
-    ctx = Context(spark, data_dir, as_of)
-    return RP.sensor_documents(ctx.series, ctx.forecasts())
+def sensor_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: its stored day-ahead forecasts and whole daily history as one nested row."""
+    series = R.daily_series(read_table(spark, data_dir, "station_readings"))
+    ahead = read_table(spark, data_dir, "stored_forecasts").where(F.col("days_before_forecast_day") == 1)
+    return RP.sensor_documents(series, FC.latest_issue(ahead))
 
 
 def forecast_report(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    ctx = Context(spark, data_dir, as_of)
-    obs = ctx.series.where(F.col("date") <= F.lit(as_of))
-    fc = ctx.forecasts()
-    values = FC.value_for_horizon(fc, obs, FC.horizon_calendar(fc, obs, as_of))
-    return FC.forecast_report(values, ctx.locations())
+    """The run's observations and forecasts as a table for readers."""
+    return FC.forecast_report(value_for_horizon(spark, data_dir, as_of), _locations(spark, data_dir))
 
 
 # Reference SQL (DuckDB) of the jobs above, used by the tests.

@@ -142,23 +142,21 @@ def run_training(air_quality: DataFrame, weather_days: DataFrame, tables: str) -
     weather = Q.latest_fetch(weather_days)
     labelled = air_quality.where(F.col("pm25").isNotNull()).select("sensor_id", "date", "pm25", *FE.ENGINEERED)
     joined = T.feature_view_join(labelled, weather)
-    sets = T.feature_sets(joined)
-    split = T.train_test_split(sets, T.training_tasks(sets))
-    version, frozen = append_version(
-        split.select("feature_set", "sensor_id", "date", "features", "label", "split"),
+    split = T.train_test_split(joined).checkpoint(eager=True)
+    version, _ = append_version(
+        T.feature_sets(split).select("feature_set", "sensor_id", "date", "features", "label", "split"),
         join_path(tables, "training_data"),
         "dataset_version",
         ["feature_set"],
     )
-    winners = T.best_model_per_sensor(T.best_restart(T.train_sensor_models(frozen))).checkpoint(eager=True)
+    winners = T.best_model_per_sensor(T.best_restart(T.train_sensor_models(split))).checkpoint(eager=True)
 
     registry_path = join_path(tables, "models")
     registered = T.register_models(winners, read_if_exists(spark, registry_path), version)
     registered = write_table(registered, join_path(tables, "models_run", str(version)))
     registered.write.mode("append").parquet(registry_path)
 
-    rows = T.features_for(joined, winners).where(F.col("label").isNotNull())
-    scored = T.score(rows, winners).join(joined.select("sensor_id", "date", *FE.ENGINEERED), ["sensor_id", "date"])
+    scored = T.score(joined, winners).join(joined.select("sensor_id", "date", *FE.ENGINEERED), ["sensor_id", "date"])
     lead0 = scored.select(
         "sensor_id",
         "date",

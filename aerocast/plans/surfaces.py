@@ -15,7 +15,7 @@ from aerocast.plans.defaults import RUN_DATE
 from aerocast.plans.sql_common import LATEST_ISSUE_CTE, LOCATED_CTE, SERIES_CTE
 from aerocast.plans.stations import GEOCODE_CTE
 from aerocast.session import work_dir
-from aerocast.sources.sinks import write_table
+from aerocast.sources.sinks import by_folder, write_table
 from aerocast.sources.tables import read_table
 
 # Grid of the daily surfaces (40 x 40 over the configured box) and of the run-date map.
@@ -37,11 +37,20 @@ def daily_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def surface_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily 40 x 40 surfaces (degree distances), stored partitioned by day."""
     cells = SP.idw_surface(daily_points(spark, data_dir), DAILY_GRID)
-    return write_table(cells, out_dir or work_dir(spark, "surfaces"), partition_by=["date"]).select(
+    return write_table(by_folder(cells, "date"), out_dir or work_dir(spark, "surfaces"), partition_by=["date"]).select(
         "date", "ix", "iy", "longitude", "latitude", "value"
     )
 
 
+def surface_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's daily value beside the one that the map shows there without it: how far the map
+    can be trusted between sensors."""
+    series = R.daily_series(read_table(spark, data_dir, "station_readings"))
+    locations = located_sensors(read_table(spark, data_dir, "sensor_sites"), read_table(spark, data_dir, "place_names"))
+    points = series.join(locations, "sensor_id").select("sensor_id", "date", "longitude", "latitude", F.col("pm25").alias("value"))
+    return SP.leave_one_out(points)
+
+
 def haversine_idw_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily 40 x 40 surfaces with great-circle distances."""
     return SP.idw_surface(daily_points(spark, data_dir), DAILY_GRID, metric="haversine")
@@ -147,6 +156,19 @@ SELECT p.date, CAST(p.date - DATE '2024-12-31' AS INTEGER) AS lead, g.ix, g.iy,
 FROM p, grid g GROUP BY p.date, g.ix, g.iy"""
 
 
+SURFACE_VALIDATION_SQL = "WITH" + SERIES_CTE + "," + GEOCODE_CTE + "," + LOCATED_CTE + """,
+p AS (
+    SELECT sensor_id, date, pm25 AS v, longitude, latitude FROM series JOIN located_all USING (sensor_id)
+    WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+),
+w AS (
+    SELECT a.sensor_id, a.date, b.v, 1 / pow(CASE WHEN a.longitude = b.longitude AND a.latitude = b.latitude THEN 1e-10
+        ELSE sqrt(pow(a.longitude - b.longitude, 2) + pow(a.latitude - b.latitude, 2)) END, 2) AS w
+    FROM p a JOIN p b ON a.date = b.date AND a.sensor_id <> b.sensor_id
+),
+e AS (SELECT sensor_id, date, sum(v * w) / sum(w) AS estimated FROM w GROUP BY ALL)
+SELECT sensor_id, date, v AS observed, estimated FROM p LEFT JOIN e USING (sensor_id, date)"""
+
 FORECAST_SURFACE_SQL = forecast_surface_sql(800)
 
 SURFACE_COLOR_SCALE_SQL = "WITH surf AS (" + SURFACE_SQL.replace("WITH", "WITH", 1) + """),

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators import quality as Q
 from aerocast.operators import readings as R
+from aerocast.plans.defaults import RUN_DATE
+from aerocast.plans.feeds import WEATHER_JSON_EXPLODE_SQL
 from aerocast.plans.sql_common import SERIES_CTE, WEATHER_CTE
 from aerocast.session import join_path, work_dir
 from aerocast.sources import weather as W
-from aerocast.sources.feeds import WEATHER_MEASURES
+from aerocast.sources.feeds import WEATHER_MEASURES, weather_forecasts
 from aerocast.sources.sinks import keyed_upsert, write_table
 from aerocast.sources.tables import read_table
 
@@ -56,8 +60,11 @@ def keyed_upsert_weather(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored.select("sensor_id", "date", *WEATHER_MEASURES, "fetched_at")
 
 
-def latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.latest_fetch(read_table(spark, data_dir, "weather_days"))
+def weather_forecast_error(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Error of the weather feed's forecasts, the models' only input for days to come, against the
+    weather recorded up to `as_of`; later rows of the weather table are forecasts themselves."""
+    recorded = Q.latest_fetch(read_table(spark, data_dir, "weather_days").where(F.col("date") <= F.lit(as_of)))
+    return Q.weather_forecast_error(weather_forecasts(read_table(spark, data_dir, "feed_payloads")), Q.in_range(recorded))
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +123,24 @@ FROM complete GROUP BY sensor_id, CAST(ts AS DATE)"""
 
 KEYED_UPSERT_SQL = "WITH" + WEATHER_CTE + "\nSELECT * FROM weather"
 
+WEATHER_FORECAST_ERROR_SQL = "WITH" + WEATHER_CTE + ", forecast AS (" + WEATHER_JSON_EXPLODE_SQL + """),
+pairs AS (
+    SELECT f.date - p.day AS lead, f.temperature_2m_mean AS t, f.precipitation_sum AS r, f.wind_speed_10m_max AS s, f.wind_direction_10m_dominant AS d,
+           CASE WHEN w.temperature_2m_mean BETWEEN -80 AND 60 THEN w.temperature_2m_mean END AS wt,
+           CASE WHEN w.precipitation_sum >= -0.1 THEN w.precipitation_sum END AS wr,
+           CASE WHEN w.wind_speed_10m_max >= 0 THEN w.wind_speed_10m_max END AS ws, w.wind_direction_10m_dominant AS wd
+    FROM forecast f JOIN feed_payloads p USING (payload_id) JOIN weather w ON w.sensor_id = f.sensor_id AND w.date = f.date
+    WHERE w.date <= DATE '2024-12-31'
+),
+e AS (
+    SELECT lead, 'temperature_2m_mean' AS measure, t - wt AS e FROM pairs
+    UNION ALL SELECT lead, 'precipitation_sum', r - wr FROM pairs
+    UNION ALL SELECT lead, 'wind_speed_10m_max', s - ws FROM pairs
+    UNION ALL SELECT lead, 'wind_direction_10m_dominant', least(abs(d - wd), 360 - abs(d - wd)) FROM pairs
+)
+SELECT measure, CAST(lead AS INTEGER) AS lead, count(*) AS n, avg(abs(e)) AS mae, avg(e * e) AS mse
+FROM e WHERE e IS NOT NULL AND NOT isnan(e) GROUP BY ALL"""
+
 CONFORM_SCHEMA_SQL = """
 SELECT sensor_id, date,
        CASE WHEN isnan(temperature_2m_mean) THEN NULL ELSE temperature_2m_mean END AS temperature_2m_mean,

@@ -8,7 +8,7 @@ strings and numbers from numeric text. All of this runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.functions.expressions import parse_wall_clock
@@ -198,26 +198,28 @@ def normalize_event_time(payloads: DataFrame) -> DataFrame:
 
 def weather_json_explode(payloads: DataFrame) -> DataFrame:
     """Daily rows from weather-feed payloads; rows whose date does not parse are dropped."""
+    return weather_forecasts(payloads).drop("day")
+
+
+def weather_forecasts(payloads: DataFrame) -> DataFrame:
+    """The rows of `weather_json_explode` with `day`, on which they were requested."""
     rows = payloads.where(F.col("feed") == "weather")
     v = F.try_parse_json("payload")
     arrays = rows.select(
         "payload_id",
         "sensor_id",
+        "day",
         F.try_variant_get(v, "$.daily.time", "array<string>").alias("_t"),
         *[F.try_variant_get(v, f"$.daily.{m}", "array<double>").alias(f"_{m}") for m in WEATHER_MEASURES],
     )
-    exploded = arrays.select("payload_id", "sensor_id", F.posexplode("_t").alias("pos", "_d"), *[f"_{m}" for m in WEATHER_MEASURES])
+    exploded = arrays.select("payload_id", "sensor_id", "day", F.posexplode("_t").alias("pos", "_d"), *[f"_{m}" for m in WEATHER_MEASURES])
     d = F.trim("_d")
     date = F.when(d.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(d, "yyyy-MM-dd"))
     out = exploded.select(
         "payload_id",
         "sensor_id",
+        "day",
         date.alias("date"),
         *[F.get(F.col(f"_{m}"), F.col("pos")).alias(m) for m in WEATHER_MEASURES],
     )
     return out.where(F.col("date").isNotNull())
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -2,9 +2,11 @@
 
 Tables are plain Parquet partitioned by month (never by sensor, which would make
 millions of tiny folders). A keyed upsert rewrites only the months its input
-touches: it stages the merged months in a new folder, then swaps them in with
-dynamic partition overwrite, so a job never overwrites files it is still reading.
-It assumes one writer per table at a time and is not atomic across partitions.
+touches. It writes the merged months to a staging folder beside the table first and
+then swaps them in, so a job never overwrites files it is still reading. A staging
+folder that is complete is a promise: if the writer stops during the swap, the next
+one to read or write the table through this module carries the swap out again, and
+no row is lost. One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
@@ -25,6 +27,14 @@ def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn(MONTH, F.trunc(F.col(date_col), "month"))
 
 
+def by_folder(df: DataFrame, column: str) -> DataFrame:
+    """`df` dealt out by the column that names its folders, so that few tasks write to each folder.
+
+    Rows of a value too large for one task are split among several by adaptive execution.
+    """
+    return df.hint("rebalance", F.col(column))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write `df` as Parquet and return the stored table, which also cuts the lineage."""
     w = df.write.mode(mode)
@@ -36,12 +46,45 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, after any swap that a stopped upsert left unfinished; None if there is none."""
+    _finish_swap(spark, path)
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of `path` and a function that makes its paths."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
+def _staging(path: str) -> str:
+    return path.rstrip("/") + "_staging"
+
+
+def _finish_swap(spark: SparkSession, path: str) -> None:
+    """Swap in months that an upsert had staged completely when it stopped.
+
+    Their staging folder stays, marked as applied, because another run made it.
+    """
+    files, make = _file_system(spark, path)
+    if not files.exists(make(_staging(path))):
+        return
+    for status in files.listStatus(make(_staging(path))):
+        folder = status.getPath().toString()
+        if files.exists(make(join_path(folder, "_SUCCESS"))) and not files.exists(make(join_path(folder, "_APPLIED"))):
+            _swap_in(spark, folder, path)
+            files.create(make(join_path(folder, "_APPLIED"))).close()
+
+
+def _swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Replace the months of the table at `path` that the folder `staged` holds; again is the same as once."""
+    rows = spark.read.parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+
+
 def keyed_upsert(incoming: DataFrame, path: str, keys: list[str], date_col: str = "date",
                  prefer: list[str] | None = None) -> DataFrame:
     """Merge `incoming` into the month-partitioned table at `path` by `keys`.
@@ -60,7 +103,7 @@ def keyed_upsert(incoming: DataFrame, path: str, keys: list[str], date_col: str
     if stored is None:
         merged = _pick(new.withColumn("_src", F.lit(1)), keys, prefer)
         # The written schema, so an empty first load reads back too.
-        return write_table(merged.select(*cols), path, partition_by=[MONTH])
+        return write_table(by_folder(merged.select(*cols), MONTH), path, partition_by=[MONTH])
 
     # The months an input touches are bounded by its calendar span, not its volume,
     # so they are fetched as literals and prune the stored table's partitions.
@@ -68,14 +111,11 @@ def keyed_upsert(incoming: DataFrame, path: str, keys: list[str], date_col: str
     old = stored.where(F.col(MONTH).isin(months))
     both = old.select(*cols).withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
     merged = _pick(both, keys, prefer).select(*cols)
-    staging = join_path(path.rstrip("/") + "_staging", uuid.uuid4().hex)
-    merged.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(MONTH).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged = join_path(_staging(path), uuid.uuid4().hex)
+    by_folder(merged, MONTH).write.partitionBy(MONTH).parquet(staged)
+    _swap_in(spark, staged, path)
+    files, make = _file_system(spark, staged)
+    files.delete(make(staged), True)
     return spark.read.parquet(path)
 
 

@@ -28,7 +28,7 @@ from aerocast.operators import features as FE
 from aerocast.operators import quality as Q
 from aerocast.session import join_path
 from aerocast.sources.feeds import WEATHER_MEASURES
-from aerocast.sources.sinks import keyed_upsert, read_if_exists
+from aerocast.sources.sinks import by_folder, keyed_upsert, read_if_exists
 
 def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A streaming read of a Parquet table stored as a folder, or as one file."""
@@ -47,6 +47,13 @@ def _run(writer, checkpoint: str):
     return q
 
 
+def _result(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The table that a stream keeps, with these columns; without rows if nothing has arrived yet."""
+    empty = spark.createDataFrame([], columns)
+    stored = read_if_exists(spark, path)
+    return empty if stored is None else stored.select(*empty.columns)
+
+
 def _append_new(batch: DataFrame, path: str, day: str) -> list:
     """Append the readings of a batch that the table at `path` lacks; returns the days of the batch.
 
@@ -61,7 +68,7 @@ def _append_new(batch: DataFrame, path: str, day: str) -> list:
     # Checkpointed, not cached: a write to a path re-caches every cached plan that
     # reads it, which would re-run the anti-join above against this batch's own rows.
     if days:
-        new.checkpoint(eager=True).write.mode("append").partitionBy(day).parquet(path)
+        by_folder(new.checkpoint(eager=True), day).write.mode("append").partitionBy(day).parquet(path)
     return days
 
 
@@ -74,7 +81,8 @@ def stream_dedup_readings(readings: DataFrame, out_dir: str) -> DataFrame:
         _append_new(batch.withColumn("day", F.to_date("measured_at")), table, "day")
 
     _run(readings.writeStream.foreachBatch(append), join_path(out_dir, "_checkpoint"))
-    return readings.sparkSession.read.parquet(table)
+    columns = ", ".join(f"{name} {kind}" for name, kind in [*readings.dtypes, ("day", "date")])
+    return _result(readings.sparkSession, table, columns)
 
 
 def stream_hourly_windows(readings: DataFrame, out_dir: str) -> DataFrame:
@@ -96,7 +104,8 @@ def stream_hourly_windows(readings: DataFrame, out_dir: str) -> DataFrame:
             keyed_upsert(hours, table, key)
 
     _run(readings.writeStream.foreachBatch(upsert), join_path(out_dir, "_checkpoint"))
-    return readings.sparkSession.read.parquet(table).select(*key, "n", "mean_pm25", "max_pm25")
+    columns = "sensor_id bigint, window_start timestamp_ntz, n bigint, mean_pm25 double, max_pm25 double"
+    return _result(readings.sparkSession, table, columns)
 
 
 def stream_weather_upsert(weather: DataFrame, out_dir: str) -> DataFrame:
@@ -108,7 +117,8 @@ def stream_weather_upsert(weather: DataFrame, out_dir: str) -> DataFrame:
                      prefer=Q.TIE_ORDER)
 
     _run(weather.writeStream.foreachBatch(upsert), join_path(out_dir, "_checkpoint"))
-    return weather.sparkSession.read.parquet(table).select("sensor_id", "date", *WEATHER_MEASURES, "fetched_at")
+    measures = "".join(f"{m} double, " for m in WEATHER_MEASURES)
+    return _result(weather.sparkSession, table, f"sensor_id bigint, date date, {measures}fetched_at timestamp_ntz")
 
 
 def stream_features(readings: DataFrame, out_dir: str) -> DataFrame:
@@ -137,6 +147,5 @@ def stream_features(readings: DataFrame, out_dir: str) -> DataFrame:
         keyed_upsert(changed, feat_path, ["sensor_id", "date"])
 
     _run(readings.writeStream.foreachBatch(process), join_path(out_dir, "_checkpoint"))
-    return spark.read.parquet(feat_path).select(
-        "sensor_id", "date", "pm25", "pm25_lag_1d", "pm25_lag_2d", "pm25_lag_3d", "pm25_rolling_3d"
-    )
+    values = ["pm25", "pm25_lag_1d", "pm25_lag_2d", "pm25_lag_3d", "pm25_rolling_3d"]
+    return _result(spark, feat_path, "sensor_id bigint, date date, " + ", ".join(f"{v} double" for v in values))

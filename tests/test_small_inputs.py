@@ -46,3 +46,11 @@ def test_forecast_without_a_location_fails(spark):
     assert forecast_with_locations(forecasts.where("sensor_id = 1"), places).count() == 1
     with pytest.raises(Exception, match="without coordinates for sensor 2"):
         forecast_with_locations(forecasts, places).collect()
+
+
+def test_white_space_alone_is_no_value_to_check(spark):
+    from aerocast.operators.stations import type_check_report
+    from aerocast.sources.station_files import CSV_FIELDS
+
+    rows = spark.createDataFrame([["\t"] * len(CSV_FIELDS), [" \t"] * len(CSV_FIELDS)], ", ".join(f"`{c}` string" for c in CSV_FIELDS))
+    assert {(r.checked, r.bad, r.success) for r in type_check_report(rows).collect()} == {(0, 0, True)}

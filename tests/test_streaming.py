@@ -110,3 +110,12 @@ def test_features_after_a_stop_between_writes(spark, sf0001, scratch, monkeypatc
         with pytest.raises(Exception, match="stopped"):
             S.stream_features(stream(), scratch)
     assert_same_rows(S.stream_features(stream(), scratch), duck(sf0001, PS.STREAM_FEATURES_SQL), ["sensor_id", "date"])
+
+
+@pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
+def test_empty_tables(spark, sf0001, scratch, name, job, sql, key):
+    for table in ("station_readings", "weather_days"):
+        rows = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+        rows.limit(0).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    got = job(spark, scratch)
+    assert got.count() == 0 and got.columns == list(duck(sf0001, sql + " LIMIT 0").columns)

@@ -42,7 +42,7 @@ def test_constant_labels_r2():
 def test_models_beat_train_mean_on_median_mse(spark, sf001):
     split = PT._split(spark, sf001)
     models = T.train_sensor_models(split).select("feature_set", "sensor_id", "mse")
-    base = T.mean_baseline_mse(split)
+    base = T.mean_baseline_mse(T.feature_sets(split))
     pdf = models.join(base, ["feature_set", "sensor_id"]).toPandas()
     assert len(pdf) > 0
     assert pdf["mse"].median() <= pdf["mean_mse"].median()
@@ -64,3 +64,25 @@ def test_registry_versions_increase(spark, scratch):
     assert {(r["version"], r["dataset_version"]) for r in again.collect()} == {(2, 2)}
     latest = PT.latest_model_version(spark, "unused", path)
     assert {r["version"] for r in latest.collect()} == {2}
+
+
+def test_learner_finds_features_that_act_together():
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(500, 3))
+    y = np.where((X[:, 0] > 0) & (X[:, 1] > 0), 10.0, 0.0)
+    both, one = (B.r2_mse(y[400:], B.predict(*B.fit(X[:400], y[:400], B.BoostParams(max_depth=d)), X[400:]))[1] for d in (2, 1))
+    assert both < one / 4
+
+
+def test_short_histories_can_split():
+    X = np.repeat([[0.0], [1.0]], 15, axis=0)
+    base, nodes = B.fit(X, X[:, 0] * 8)
+    low, high = B.predict(base, nodes, np.array([[0.0], [1.0]]))
+    assert low < 0.6 and high > 7.4
+
+
+def test_values_missing_only_later_go_with_most_rows():
+    X = np.concatenate([np.zeros(70), np.ones(30)])[:, None]
+    for low, high in ((1.0, 9.0), (9.0, 1.0)):
+        model = B.fit(X, np.where(X[:, 0] > 0, high, low))
+        assert abs(B.predict(*model, np.array([[np.nan]]))[0] - low) < 0.5
