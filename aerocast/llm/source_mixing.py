@@ -92,13 +92,13 @@ def schedule(sources: DataFrame) -> DataFrame:
     )
 
 
-def document_order(seed: int = 0) -> Column:
-    """A document's place in the shuffled order of its source."""
-    return F.xxhash64(F.lit(seed), "doc_id", "text")
+def document_order(seed: int = 0, docs: DataFrame | None = None) -> Column:
+    """A document's place in the shuffled order of its source; columns of `docs`, if given."""
+    return F.xxhash64(F.lit(seed), *[c if docs is None else docs[c] for c in ("doc_id", "text")])
 
 
-def mix_sources(docs: DataFrame, weight: Column | None = None, most: int = 3, seed: int = 0) -> DataFrame:
-    """How many words of each document a mix of the whole collection's size takes.
+def mix_reads(docs: DataFrame, weight: Column | None = None, most: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: which words of which document each slot of the schedule reads.
 
     Args:
         docs: `doc_id`, `text` and `source`; other columns are ignored.
@@ -107,10 +107,11 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, most: int = 3, se
         most: times that a source may be read.
         seed: of the order in which documents follow one another.
 
-    Returns one row per distinct document: doc_id, source, size (words), source_size, target and
-    taken, repeats counted, and order, by which `document_order(seed)` finds the document. A source gives exactly its target, rounded up to a whole word. Texts
-    without words, null ones included, have size 0 and nothing is taken from them. A null source is
-    a source of its own. Rows equal in all three columns are one document.
+    Returns doc_id, source, size (words), source_size, target, order, by which `document_order(seed)`
+    finds the document, and for each of its reads slot, start and stop, its words from start up to
+    stop. In order of slot and `order` the reads are the mixed stream. Parts of a document that no
+    slot reads give rows with nulls there, so each document has a row. Texts without words, null ones included, have size 0 and are never
+    read. A null source is a source of its own. Rows equal in doc_id, source and text are one document.
     """
     key = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-"))
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -125,27 +126,43 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, most: int = 3, se
     # The last slot of a source may end inside its block.
     slots = schedule(sources.select("key", "slots")).join(sources.drop("target"), "key")
     last = (F.col("rank") == F.col("slots") - 1) & (F.col("rest") > 0)
-    drawn = (
-        slots.withColumn("block", F.col("rank") % F.col("blocks"))
-        .withColumn("stop", F.when(last, F.col("rest")).otherwise(F.least((F.col("block") + 1) * BLOCK, "source_size")))
-        .groupBy("key", "block", "stop").agg(F.count("*").alias("times"))
+    drawn = slots.select(
+        "slot", "key", (F.col("rank") % F.col("blocks")).alias("block"),
+        F.when(last, F.col("rest")).otherwise(F.least((F.col("rank") % F.col("blocks") + 1) * BLOCK, "source_size")).alias("end"),
     )
     bits = max(0, math.ceil(math.log2(max(1, sizes.count()) / _CHUNK)))
     chunked = sizes.withColumn("chunk", F.shiftrightunsigned("order", 64 - bits) if bits else F.lit(0))
-    placed = _running(chunked, "key", "chunk", ["order", "doc_id"], F.col("size"))
-    spans = placed.where("size > 0").withColumn("end", F.col("before") + F.col("size"))
-    spans = spans.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))))
-    shared = F.least("end", "stop") - F.greatest("before", F.col("block") * BLOCK)
-    # Every document comes once with nothing taken, and once for each of its blocks that the mix reads.
+    placed = _running(chunked, "key", "chunk", ["order", "doc_id"], F.col("size")).drop("chunk")
+    # A document without words lies in no block, so no slot finds it.
+    first, final = F.floor(F.col("before") / BLOCK), F.floor((F.col("before") + F.col("size") - 1) / BLOCK)
+    spans = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, final))))
+    start = F.greatest(F.col("block") * BLOCK - F.col("before"), F.lit(0))
+    stop = F.least(F.col("end") - F.col("before"), "size")
+    read = spans.join(drawn, ["key", "block"], "left").withColumn("start", start).withColumn("stop", stop)
     document = ["key", "order", "doc_id", "source", "size"]
-    read = spans.join(drawn, ["key", "block"]).select(*document, (F.greatest(shared, F.lit(0)) * F.col("times")).cast("long").alias("taken"))
-    taken = read.unionByName(sizes.select(*document, F.lit(0).cast("long").alias("taken"))).groupBy(*document).agg(F.sum("taken").alias("taken"))
-    targets = sources.select("key", "source_size", "target")
-    return taken.join(targets, "key").select("doc_id", "source", "size", "source_size", "target", "taken", "order")
+    # The end of a source's last slot may come before a document of its block.
+    found = F.col("slot").isNotNull() & (F.col("stop") > F.col("start"))
+    reads = read.select(*document, *[F.when(found, F.col(c)).alias(c) for c in ("slot", "start", "stop")])
+    return reads.join(sources.select("key", "source_size", "target"), "key").drop("key")
+
+
+def mix_sources(docs: DataFrame, weight: Column | None = None, most: int = 3, seed: int = 0) -> DataFrame:
+    """How many words of each document a mix of the whole collection's size takes.
+
+    Returns one row per distinct document of `mix_reads`, which has the same arguments: doc_id, source,
+    size, source_size, target, order, taken (words, repeats counted) and reads, an array of (slot,
+    start, stop) in order of slot. A source gives exactly its target, rounded up to a whole word.
+    """
+    document = ["doc_id", "source", "size", "source_size", "target", "order"]
+    read = F.when(F.col("slot").isNotNull(), F.struct("slot", "start", "stop"))
+    taken = F.coalesce(F.sum(F.col("stop") - F.col("start")), F.lit(0)).alias("taken")
+    return mix_reads(docs, weight, most, seed).groupBy(*document).agg(taken, F.sort_array(F.collect_list(read)).alias("reads"))
 
 
 def mixed_documents(docs: DataFrame, weight: Column | None = None, most: int = 3, seed: int = 0) -> DataFrame:
     """The documents that a mix takes, all columns as they are, with `taken`, the words it takes from
-    each, repeats counted. A column of that name is replaced."""
-    taken = mix_sources(docs, weight, most, seed).where("taken > 0").select(F.col("order").alias("_order"), "taken").dropDuplicates(["_order"])
-    return docs.drop("taken").withColumn("_order", document_order(seed)).join(taken, "_order").drop("_order")
+    each, repeats counted, and `reads`, the slots of the mix that take them. Columns of these names
+    are replaced."""
+    mix = mix_sources(docs, weight, most, seed).where("taken > 0").select(F.col("order"), "taken", "reads").dropDuplicates(["order"])
+    docs = docs.drop("taken", "reads")
+    return docs.join(mix, document_order(seed, docs) == mix["order"]).select(*[docs[f"`{c}`"] for c in docs.columns], mix["taken"], mix["reads"])
