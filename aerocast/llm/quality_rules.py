@@ -30,7 +30,10 @@ POLICIES = {
     "base": ("few_words", "repeated_runs"),
     "v1": ("few_words", "repeated_runs", "symbols"),
     "v2": tuple(RULES),
+    # Without the rules on the length of words, which texts in scripts without spaces fail.
+    "v3": ("few_words", "repeated_runs", "symbols", "repeated_lines", "exclamations"),
 }
+CURRENT = "v3"
 
 
 def _without(text: str, characters: str) -> Column:

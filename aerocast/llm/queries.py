@@ -12,11 +12,11 @@ from aerocast.llm.decontamination import contaminated
 from aerocast.llm.language_model import score_texts
 from aerocast.llm.licence_scan import scan_licences
 from aerocast.llm.near_duplicates import near_duplicates
-from aerocast.llm.quality_rules import mask, passes, rule_ledger
+from aerocast.llm.quality_rules import CURRENT, ablations, passes, rule_ledger
 from aerocast.llm.repeated_passages import remove_repeats
 from aerocast.llm.resharding import reshard
 from aerocast.llm.source_mixing import mix_sources
-from aerocast.llm.tables import document_part, landed
+from aerocast.llm.tables import document_part, landed, stored
 from aerocast.llm.token_counts import count_tokens
 
 TOXIC_FROM = 0.3  # score from which on a document counts as toxic
@@ -44,12 +44,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements of each document and the verdicts of the base and the first full policy."""
-    ledger = rule_ledger(landed(spark, data_dir, "documents"))
-    verdicts = ledger.withColumn("base_failed", F.col("failed").bitwiseAND(F.lit(mask("base"))) != 0).withColumn("kept", passes("v1"))
+    """Measurements of each document and the verdicts of the base and the current policy, from a stored ledger."""
+    ledger = stored(rule_ledger(landed(spark, data_dir, "documents")), "quality-ledger")
+    verdicts = ledger.withColumn("base_failed", ~passes("base")).withColumn("kept", passes(CURRENT))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
 
 
+def quality_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that each rule of each policy removes, and those that would stay without it."""
+    return ablations(stored(rule_ledger(landed(spark, data_dir, "documents")), "quality-ledger"))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the item and the share of it that they hold."""
     return contaminated(landed(spark, data_dir, "documents"), landed(spark, data_dir, "benchmark"))
@@ -68,7 +73,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix by weights 1, 2, 3 over the sources takes from each document."""
+    """Words that a mix by weights 1, 2, 3 over the sources takes from each document, and the slots that read it."""
     return mix_sources(landed(spark, data_dir, "documents")).drop("order")
 
 
