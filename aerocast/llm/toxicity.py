@@ -22,6 +22,7 @@ TRAIN_CHARS = 20_000  # longest text that may become a training text
 BEGINNINGS = (3, 4, 5, 6, 8)  # bytes of a word's beginnings that are features beside the word
 SLOTS = 1 << 18  # feature weights
 CHAIN = 64  # words tagged as one sequence; a longer text is several
+CLEAN_PER_TOXIC, CLEAN_CHAINS = 4, 4000  # chains without a toxic word that training takes: so many for each with one, and so many more
 _ROWS = 1 << 11  # sequences tagged at a time
 _TEXTS = 256  # texts tagged at a time
 _PIECE = 1 << 20  # bytes of a text whose words are described at a time
@@ -120,7 +121,8 @@ def marginals(evidence: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> n
 def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) -> ToxicityModel:
     """Fit a model; without texts of both labels every score is 0 or, if all are toxic, 1.
 
-    Where no word tells toxic texts from clean ones, nothing can be found and every score is 0.
+    Where no word tells toxic texts from clean ones, nothing can be found and every score is 0. Every
+    chain with a toxic word teaches the model; CLEAN_PER_TOXIC and CLEAN_CHAINS bound those without.
     """
     toxic = np.array(toxic, bool)
     model = ToxicityModel(np.zeros(SLOTS, np.float32), -4.0, np.zeros((2, 2), np.float32), -30.0, 0.0)
@@ -144,7 +146,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) ->
     if not len(hit):
         return model
     rest = np.setdiff1d(np.arange(len(tags)), hit)
-    pick = np.concatenate([hit, rng.permutation(rest)[: 4 * len(hit) + 4000]])
+    pick = np.concatenate([hit, rng.permutation(rest)[: CLEAN_PER_TOXIC * len(hit) + CLEAN_CHAINS]])
     # A text's last chain is mostly shorter; places behind its last word are not words.
     sizes = np.array([len(tags[i]) for i in pick])
     word = np.arange(CHAIN) < sizes[:, None]
