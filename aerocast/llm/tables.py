@@ -67,7 +67,7 @@ def identified(docs: DataFrame, others: bool = False) -> DataFrame:
     """
     if others:
         rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-        docs = docs.select("doc_id", "text", F.struct(*rest, F.lit(0).alias("_")).alias("others"))
+        docs = docs.select("doc_id", "text", F.struct(*(rest or [F.lit(0).alias("_")])).alias("others"))
     else:
         docs = docs.select("doc_id", "text")
     more = ["others"] if others else []
