@@ -86,3 +86,25 @@ def test_values_missing_only_later_go_with_most_rows():
     for low, high in ((1.0, 9.0), (9.0, 1.0)):
         model = B.fit(X, np.where(X[:, 0] > 0, high, low))
         assert abs(B.predict(*model, np.array([[np.nan]]))[0] - low) < 0.5
+
+
+def test_models_grown_side_by_side_are_those_grown_alone():
+    rng = np.random.default_rng(9)
+    X = rng.normal(size=(260, 4))
+    X[rng.random(X.shape) < 0.1] = np.nan
+    y = 3 * np.nan_to_num(X[:, 0]) + rng.normal(size=260)
+    for params in (B.BoostParams(rounds=20), B.BoostParams(rounds=20, subsample=0.8)):
+        tasks = [B.Task(B.binned(X, train=n), n, columns, seed) for n in (150, 200) for columns in ([0, 1], [2], [3, 0, 1]) for seed in (0, 5)]
+        for task, (base, nodes, said) in zip(tasks, B.fit_together(tasks, y, params)):
+            (alone, nodes_alone, _), = B.fit_together([task], y, params)
+            assert (base, nodes.tolist()) == (alone, nodes_alone.tolist())
+            assert said == pytest.approx(B.predict(base, nodes, X[:, task.columns]))
+
+
+def test_the_search_fits_all_models_of_a_sensor_in_one_go(monkeypatch):
+    rng, calls, fit = np.random.default_rng(10), [], B.fit_together
+    monkeypatch.setattr(B, "fit_together", lambda tasks, y, params: calls.append(len(tasks)) or fit(tasks, y, params))
+    X = rng.normal(size=(200, len(T.ALL_FEATURES)))
+    models = T.search_models(X, X[:, 0], [(100, 130), (120, 200)], B.BoostParams(rounds=3, subsample=0.8), restarts=2)
+    assert calls == [2 * 7 * 2] and len(models) == 28
+    assert {(m["split"], m["train_size"], m["test_size"]) for m in models} == {(0, 100, 30), (1, 120, 80)}
