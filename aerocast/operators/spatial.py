@@ -27,6 +27,9 @@ DEFAULT_BOX = (-17.0, 50.0, 48.0, 73.0)
 # A zero distance is replaced by this so a point on a cell dominates it.
 ZERO_DISTANCE = 1e-10
 
+# Distances that a task holds at a time, whatever the number of points: some 2 MB, which stay in cache.
+DISTANCES_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -99,12 +102,13 @@ def _tile_kernel(grid: Grid, tiles: int, power: float, metric: str, chunk: int):
         p_val = pdf["value"].to_numpy(np.float64)
         num = np.empty(len(ids))
         den = np.empty(len(ids))
-        for s in range(0, len(ids), chunk):
-            d = _distances(metric, lon[s:s + chunk], lat[s:s + chunk], p_lon, p_lat)
+        step = max(1, min(chunk, DISTANCES_AT_ONCE // len(pdf)))
+        for s in range(0, len(ids), step):
+            d = _distances(metric, lon[s:s + step], lat[s:s + step], p_lon, p_lat)
             d[d == 0] = ZERO_DISTANCE
             w = 1.0 / d**power
-            num[s:s + chunk] = w @ p_val
-            den[s:s + chunk] = w.sum(axis=1)
+            num[s:s + step] = w @ p_val
+            den[s:s + step] = w.sum(axis=1)
         return pd.DataFrame(
             {"date": pdf["date"].iloc[0], "ix": ix, "iy": iy, "longitude": lon, "latitude": lat, "num": num, "den": den}
         )
@@ -117,7 +121,8 @@ def idw_surface(points: DataFrame, grid: Grid, power: float = 2.0, metric: str =
     """Inverse-distance surface per day over `grid` from points (date, longitude, latitude, value).
 
     `metric` is 'degrees' (Euclidean in degrees) or 'haversine' (great-circle km).
-    Days without points give no cells.
+    Days without points give no cells. A task computes up to `chunk_cells` cells at a time, fewer
+    where they have many points.
     """
     tiles = max(1, math.ceil(grid.n * grid.n / tile_cells))
     pts = points.select("date", "longitude", "latitude", "value").where(
