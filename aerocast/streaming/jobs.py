@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from aerocast.functions.expressions import is_valid_pm25
 from aerocast.operators import features as FE
 from aerocast.operators import quality as Q
-from aerocast.session import join_path
+from aerocast.session import join_path, spread_with_input
 from aerocast.sources.feeds import WEATHER_MEASURES
 from aerocast.sources.sinks import by_folder, keyed_upsert, read_if_exists
 
@@ -60,7 +60,7 @@ def _append_new(batch: DataFrame, path: str, day: str) -> list:
     Copies of a reading share its day, so only stored rows of the batch's days are compared. A batch
     that runs again after a stop finds its rows stored and adds nothing.
     """
-    new = batch.dropDuplicates(["reading_id"])
+    new = spread_with_input(batch, "reading_id").dropDuplicates(["reading_id"])
     days = [r[0] for r in new.select(day).distinct().collect()]
     stored = read_if_exists(batch.sparkSession, path)
     if stored is not None:
@@ -98,7 +98,7 @@ def stream_hourly_windows(readings: DataFrame, out_dir: str) -> DataFrame:
         if days := _append_new(valid, raw_path, "date"):
             # The whole batch names the touched hours, so a batch that runs again repairs them all.
             stored = batch.sparkSession.read.parquet(raw_path).where(F.col("date").isin(days))
-            hours = stored.join(valid.select(*key).distinct(), key, "left_semi").groupBy(*key, "date").agg(
+            hours = spread_with_input(stored, *key).join(valid.select(*key).distinct(), key, "left_semi").groupBy(*key, "date").agg(
                 F.count(F.lit(1)).alias("n"), F.avg("pm25").alias("mean_pm25"), F.max("pm25").alias("max_pm25")
             )
             keyed_upsert(hours, table, key)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from aerocast.operators import readings as R
+from aerocast.streaming import jobs as S
 
 
 def landed(spark, splits):
@@ -20,3 +21,12 @@ def test_daily_values_use_more_tasks_for_more_input(spark):
         tasks[splits] = series.rdd.getNumPartitions()
         assert series.count() == 480
     assert tasks[6] == 6 * tasks[1]
+
+
+def test_stored_readings_of_a_stream_use_more_tasks_for_more_input(spark, scratch, monkeypatch):
+    tasks, spread = [], S.spread_with_input
+    monkeypatch.setattr(S, "spread_with_input", lambda df, *keys: tasks.append(spread(df, *keys)) or tasks[-1])
+    for splits in (1, 6):
+        batch = landed(spark, splits).withColumn("day", F.to_date("measured_at"))
+        assert len(S._append_new(batch.where("reading_id < 20"), f"{scratch}/{splits}", "day")) == 4
+    assert tasks[1].rdd.getNumPartitions() == 6 * tasks[0].rdd.getNumPartitions()
