@@ -19,7 +19,7 @@ from aerocast.operators.stations import located_sensors
 from aerocast.plans.defaults import RUN_DATE
 from aerocast.plans.sql_common import LATEST_ISSUE_CTE, LOCATED_CTE, SERIES_CTE, WEATHER_CTE
 from aerocast.plans.stations import GEOCODE_CTE
-from aerocast.session import work_dir
+from aerocast.session import spread_with_input, work_dir
 from aerocast.sources.tables import date_range, read_table
 
 
@@ -138,7 +138,9 @@ def forecast_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the stored forecasts per lead day, for each sensor and the whole network."""
     series = R.daily_series(read_table(spark, data_dir, "station_readings"))
-    return FC.error_by_lead(FC.latest_issue(read_table(spark, data_dir, "stored_forecasts")), series)
+    # Few forecasts are repeats, so the removal of repeats holds nearly every row.
+    stored = spread_with_input(read_table(spark, data_dir, "stored_forecasts"), "sensor_id", "date")
+    return FC.error_by_lead(FC.latest_issue(stored), series)
 
 
 def forecast_json_export(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from aerocast.operators import forecast as FC
 from aerocast.operators import readings as R
+from aerocast.plans import forecast as PC
 from aerocast.streaming import jobs as S
 
 
@@ -30,3 +32,13 @@ def test_stored_readings_of_a_stream_use_more_tasks_for_more_input(spark, scratc
         batch = landed(spark, splits).withColumn("day", F.to_date("measured_at"))
         assert len(S._append_new(batch.where("reading_id < 20"), f"{scratch}/{splits}", "day")) == 4
     assert tasks[1].rdd.getNumPartitions() == 6 * tasks[0].rdd.getNumPartitions()
+
+
+def test_stored_forecasts_are_dealt_over_more_tasks_for_more_input(spark, sf0001, monkeypatch):
+    tasks, latest = {}, FC.latest_issue
+    monkeypatch.setattr(FC, "latest_issue", lambda stored: tasks.update({splits: stored.rdd.getNumPartitions()}) or latest(stored))
+    read = PC.read_table
+    for splits in (1, 6):
+        monkeypatch.setattr(PC, "read_table", lambda *args: read(*args).repartition(splits))
+        PC.forecast_error_by_lead(spark, sf0001)
+    assert tasks[6] == 6 * tasks[1]
