@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from aerocast.operators import features as FE
 from aerocast.operators import forecast as FC
 from aerocast.operators import readings as R
+from aerocast.plans import features as PF
 from aerocast.plans import forecast as PC
 from aerocast.streaming import jobs as S
 
@@ -34,6 +36,13 @@ def test_stored_readings_of_a_stream_use_more_tasks_for_more_input(spark, scratc
     assert tasks[1].rdd.getNumPartitions() == 6 * tasks[0].rdd.getNumPartitions()
 
 
+def test_features_keep_the_daily_values_they_read_twice(spark, sf0001, monkeypatch):
+    read, features = [], FE.air_quality_features
+    monkeypatch.setattr(FE, "air_quality_features", lambda series, edges: read.append(series) or features(series, edges))
+    PF.build_features(spark, sf0001)
+    assert read[0].is_cached
+
+
 def test_stored_forecasts_are_dealt_over_more_tasks_for_more_input(spark, sf0001, monkeypatch):
     tasks, latest = {}, FC.latest_issue
     monkeypatch.setattr(FC, "latest_issue", lambda stored: tasks.update({splits: stored.rdd.getNumPartitions()}) or latest(stored))
