@@ -108,3 +108,10 @@ def test_the_search_fits_all_models_of_a_sensor_in_one_go(monkeypatch):
     models = T.search_models(X, X[:, 0], [(100, 130), (120, 200)], B.BoostParams(rounds=3, subsample=0.8), restarts=2)
     assert calls == [2 * 7 * 2] and len(models) == 28
     assert {(m["split"], m["train_size"], m["test_size"]) for m in models} == {(0, 100, 30), (1, 120, 80)}
+
+
+def test_scored_history_builds_its_rows_once(spark, sf0001, monkeypatch):
+    built, joined = [], PT.joined_features
+    monkeypatch.setattr(PT, "joined_features", lambda *args: built.append(args) or joined(*args))
+    assert PT.score_history(spark, sf0001).count() > 0
+    assert len(built) == 1
