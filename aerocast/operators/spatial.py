surface_validation_job: weigh each pair of sensors once for eight days

Symptom: CPU time and shuffle of the map check grew faster than the network. With ten times the sensors, shuffle written grew 17 times.
Evidence: At 4,000 sensors and 33 million readings, comparing pairs took 529 of 863 task seconds. Every distance was worked out again each day, each row was copied up to seven times for it, and the daily medians were computed twice.
Fix: Compare eight days together, so that one set of weights serves them all through a matrix product. That leaves room for four times larger blocks, so up to 4,096 sensors need no copies. The daily points are stored once and read twice.
Effect: at 1 GB of input CPU 1006 -> 440 s, shuffle 1.23 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 15158 -> 2608 s, shuffle 23.06 -> 9.48 GB, spill 22.48 -> 3.15 GB, read 2.28 -> 2.28 GB, longest task 663 -> 80 s, peak JVM execution memory of a task 2377 -> 1275 MB; with hot keys, at 1 GB of input CPU 789 -> 420 s, shuffle 1.22 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -144,7 +144,56 @@ def idw_surface(points: DataFrame, grid: Grid, power: float = 2.0, metric: str =
     return total.select("date", "ix", "iy", "longitude", "latitude", (F.col("num") / F.col("den")).alias("value"))
 
 
-def leave_one_out(points: DataFrame, power: float = 2.0, block_points: int = 1024) -> DataFrame:
+def _two_lowest(values: np.ndarray) -> np.ndarray:
+    """The lowest and the second lowest value of each column, infinite where there are fewer."""
+    return np.partition(np.vstack([values, np.full((2, values.shape[1]), np.inf)]), 1, axis=0)[:2]
+
+
+def _compare_kernel(power: float, days: int):
+    """Weighted sums over the source points of a group for each of its target points, on the same day.
+
+    The weight of two places is the same on every day, so it is worked out once and a matrix product
+    applies it to all days of the group.
+    """
+    place = ["sensor_id", "longitude", "latitude"]
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        here, others = pdf[pdf["is_target"]], pdf[pdf["is_source"]]
+        targets, sources = here[place].drop_duplicates(), others[place].drop_duplicates()
+        at, day = here.groupby(place, sort=False).ngroup().to_numpy(), here["day"].to_numpy() % days
+        cells = others.groupby(place, sort=False).ngroup().to_numpy(), others["day"].to_numpy() % days
+        values, counts = np.zeros((2, len(sources), days))
+        lowest, highest = np.full((2, len(sources), days), np.inf)
+        v = others["value"].to_numpy()
+        np.add.at(values, cells, v)
+        np.add.at(counts, cells, 1.0)
+        np.minimum.at(lowest, cells, v)
+        np.minimum.at(highest, cells, -v)
+
+        by_day = np.hstack([values, counts])
+        sums = np.empty((len(targets), 2 * days))
+        step = max(1, DISTANCES_AT_ONCE // max(1, len(sources)))
+        for s in range(0, len(targets), step):
+            t = targets.iloc[s:s + step]
+            d = _distances("degrees", t["longitude"].to_numpy(), t["latitude"].to_numpy(), sources["longitude"].to_numpy(), sources["latitude"].to_numpy())
+            d[d == 0] = ZERO_DISTANCE
+            w = 1.0 / d**power
+            w[t["sensor_id"].to_numpy()[:, None] == sources["sensor_id"].to_numpy()] = 0.0
+            sums[s:s + step] = w @ by_day
+
+        def bound(extremes: np.ndarray, own: np.ndarray) -> np.ndarray:
+            first, second = _two_lowest(extremes)[:, day]
+            return np.where(here["is_source"] & (own == first), second, first)
+
+        observed = here["value"].to_numpy()
+        return here[["sensor_id", "day"]].assign(
+            observed=observed, num=sums[at, day], den=sums[at, days + day], lo=bound(lowest, observed), hi=-bound(highest, -observed),
+        )
+
+    return kernel
+
+
+def leave_one_out(points: DataFrame, power: float = 2.0, block_points: int = 4096, days: int = 8) -> DataFrame:
     """What the surface of each day would show at each point's place if that point were missing.
 
     Args:
@@ -152,14 +201,19 @@ def leave_one_out(points: DataFrame, power: float = 2.0, block_points: int = 102
             without coordinates or value are left out.
         block_points: a day's points are split into blocks of about this many, and one task compares
             two blocks, so no task holds a whole day of a large network.
+        days: successive days that are compared together, since most sensors report on each from the
+            same place.
 
     Returns sensor_id, date, observed and estimated, which is null where the day has no other point.
     Points at the same place count for each other. The own weight is left out of the sums rather than
     taken off them, so a point has no trace in its estimate.
     """
-    pts = points.select("sensor_id", "date", "longitude", "latitude", "value").dropna()
-    per_day = pts.groupBy("date").agg(F.ceil(F.count(F.lit(1)) / block_points).cast("int").alias("_blocks"))
-    own = pts.join(per_day, "date").withColumn("_own", F.pmod(F.xxhash64("sensor_id"), F.col("_blocks")).cast("int"))
+    pts = points.select("sensor_id", F.unix_date("date").alias("day"), "longitude", "latitude", "value").dropna()
+    # Stored once: the count of each day and the comparison both read the points.
+    pts = pts.withColumn("period", F.floor(F.col("day") / days)).checkpoint(eager=True)
+    per_day = pts.groupBy("period", "day").agg(F.count(F.lit(1)).alias("_n"))
+    per_period = per_day.groupBy("period").agg(F.ceil(F.max("_n") / block_points).cast("int").alias("_blocks"))
+    own = pts.join(per_period, "period").withColumn("_own", F.pmod(F.xxhash64("sensor_id"), F.col("_blocks")).cast("int"))
 
     def role(target, source, is_target, is_source):
         return F.struct(target.alias("target"), source.alias("source"), F.lit(is_target).alias("is_target"), F.lit(is_source).alias("is_source"))
@@ -167,27 +221,16 @@ def leave_one_out(points: DataFrame, power: float = 2.0, block_points: int = 102
     mine = F.col("_own")
     roles = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda k: F.when(k == mine, F.array(role(k, k, True, True))).otherwise(
         F.array(role(mine, k, True, False), role(k, mine, False, True))))
-    dealt = own.select("sensor_id", "date", "longitude", "latitude", "value", F.inline(F.flatten(roles)))
-
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        here, others = pdf[pdf["is_target"]], pdf[pdf["is_source"]]
-        d = np.hypot(here["longitude"].to_numpy()[:, None] - others["longitude"].to_numpy(), here["latitude"].to_numpy()[:, None] - others["latitude"].to_numpy())
-        d[d == 0] = ZERO_DISTANCE
-        same, v = here["sensor_id"].to_numpy()[:, None] == others["sensor_id"].to_numpy(), others["value"].to_numpy()
-        w = np.where(same, 0.0, 1.0 / d**power)
-        return here[["sensor_id", "date"]].assign(
-            observed=here["value"], num=w @ v, den=w.sum(axis=1),
-            lo=np.where(same, np.inf, v).min(axis=1, initial=np.inf), hi=np.where(same, -np.inf, v).max(axis=1, initial=-np.inf),
-        )
+    dealt = own.select("sensor_id", "period", "day", "longitude", "latitude", "value", F.inline(F.flatten(roles)))
 
-    schema = "sensor_id bigint, date date, observed double, num double, den double, lo double, hi double"
-    sums = spread_by(dealt, "date", "target", "source").groupBy("date", "target", "source").applyInPandas(compare, schema)
-    total = sums.groupBy("sensor_id", "date").agg(
+    schema = "sensor_id bigint, day int, observed double, num double, den double, lo double, hi double"
+    sums = spread_by(dealt, "period", "target", "source").groupBy("period", "target", "source").applyInPandas(_compare_kernel(power, days), schema)
+    total = sums.groupBy("sensor_id", "day").agg(
         F.first("observed").alias("observed"), F.sum("num").alias("num"), F.sum("den").alias("den"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
     # Rounding must not carry a mean beyond the values that it is the mean of.
     mean = F.greatest(F.least(F.col("num") / F.col("den"), F.col("hi")), F.col("lo"))
-    return total.select("sensor_id", "date", "observed", F.when(F.col("den") > 0, mean).alias("estimated"))
+    return total.select("sensor_id", F.date_from_unix_date("day").alias("date"), "observed", F.when(F.col("den") > 0, mean).alias("estimated"))
 
 
 def surface_color_scale(cells: DataFrame, levels: int = 512, floor_value: float = 0.0, ceiling: float = 500.0) -> DataFrame:

@@ -49,6 +49,39 @@ def test_estimates_leave_the_own_point_out_in_blocks_of_any_size(spark):
         assert all(got[i] == pytest.approx(expected[i]) for i in range(24))
 
 
+def test_estimates_follow_sensors_that_move_pause_or_repeat(spark):
+    rng = random.Random(3)
+    rows = [(i, DAY + dt.timedelta(days=k), float(i + (i == 3 and k > 4)), 50.0 + i % 4, float(rng.randrange(90)))
+            for i in range(9) for k in range(12) if (i + k) % 5]
+    rows += [r for r in rows if r[0] == 4] + [(None, DAY, 1.0, 2.0, 3.0), (8, DAY, 1.0, 2.0, None)]
+    rows += [(1, dt.date(1969, 12, 30), 0.0, 1.0, 5.0), (2, dt.date(1969, 12, 30), 3.0, 5.0, 7.0)]
+    points = spark.createDataFrame(rows, "sensor_id bigint, date date, longitude double, latitude double, value double")
+    expected, kept = {}, [r for r in rows if None not in r]
+    for i, day, x, y, v in kept:
+        w = [((math.hypot(x - a, y - b) or 1e-10) ** -2, u) for j, d, a, b, u in kept if d == day and j != i]
+        expected[i, day] = (v, pytest.approx(sum(a * u for a, u in w) / sum(a for a, _ in w)))
+    for size in (4096, 3):
+        got = {(r.sensor_id, r.date): (r.observed, r.estimated) for r in SP.leave_one_out(points, block_points=size).collect()}
+        assert got == expected
+
+
+def test_points_of_the_map_check_are_worked_out_once_and_dealt_without_copies(spark, monkeypatch):
+    worked_out, dealt, spread = spark.sparkContext.accumulator(0), [], SP.spread_by
+
+    def count(batches):
+        for b in batches:
+            worked_out.add(len(b))
+            yield b
+
+    monkeypatch.setattr(SP, "spread_by", lambda df, *keys: dealt.append(df) or spread(df, *keys))
+    points = spark.range(3000).select(F.col("id").alias("sensor_id"), F.lit(DAY).alias("date"), (F.col("id") % 60).cast("double").alias("longitude"),
+                                      (F.col("id") / 60).alias("latitude"), F.lit(4.0).alias("value"))
+    estimates = SP.leave_one_out(points.mapInPandas(count, points.schema))
+    assert {r.estimated for r in estimates.collect()} == {4.0}
+    assert worked_out.value == 3000
+    assert dealt[0].count() == 3000
+
+
 def test_wind_error_is_the_smaller_angle(spark):
     measures = ", ".join(f"{m} double" for m in WEATHER_MEASURES)
     forecast = spark.createDataFrame([(1, DAY, DAY, 1.0, None, float("nan"), 350.0), (1, DAY, DAY, 3.0, 1.0, 1.0, 20.0)], f"sensor_id bigint, date date, day date, {measures}")
