stream_features_job: name the touched days once and store the daily rows

Symptom: Each batch of the feature stream read its source files five or six times to produce one set of daily rows.
Evidence: 3.3 million readings led to 20.4 million rows read. The days, the touched sensor-days, the first day of each sensor and the append each started again from the source, and removed copies twice.
Fix: One light pass stores the touched sensor-days and all steps take them from there; a second appends the readings. Medians and features are stored before their upserts, which read them several times once the tables exist.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 541 s, shuffle 2.11 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2696 -> 2046 s, shuffle 13.05 -> 12.58 GB, spill 0.52 -> 0.60 GB, read 21.50 -> 9.18 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 654 -> 554 MB; with hot keys, at 1 GB of input CPU 759 -> 685 s, shuffle 2.08 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -54,21 +54,23 @@ def _result(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return empty if stored is None else stored.select(*empty.columns)
 
 
-def _append_new(batch: DataFrame, path: str, day: str) -> list:
+def _append_new(batch: DataFrame, path: str, day: str, days: list | None = None) -> list:
     """Append the readings of a batch that the table at `path` lacks; returns the days of the batch.
 
     Copies of a reading share its day, so only stored rows of the batch's days are compared. A batch
-    that runs again after a stop finds its rows stored and adds nothing.
+    that runs again after a stop finds its rows stored and adds nothing. A caller that knows the days
+    passes them as `days`, which saves reading the batch for them.
     """
+    if days is None:
+        days = [r[0] for r in batch.select(day).distinct().collect()]
     new = spread_with_input(batch, "reading_id").dropDuplicates(["reading_id"])
-    days = [r[0] for r in new.select(day).distinct().collect()]
     stored = read_if_exists(batch.sparkSession, path)
     if stored is not None:
         new = new.join(stored.where(F.col(day).isin(days)).select("reading_id"), "reading_id", "left_anti").select(*batch.columns)
-    # Checkpointed, not cached: a write to a path re-caches every cached plan that
-    # reads it, which would re-run the anti-join above against this batch's own rows.
+    # Not cached: a write to a path re-caches every cached plan that reads it, which would re-run the
+    # anti-join above against this batch's own rows.
     if days:
-        by_folder(new.checkpoint(eager=True), day).write.mode("append").partitionBy(day).parquet(path)
+        by_folder(new, day).write.mode("append").partitionBy(day).parquet(path)
     return days
 
 
@@ -130,21 +132,21 @@ def stream_features(readings: DataFrame, out_dir: str) -> DataFrame:
         valid = batch.where(is_valid_pm25("pm25")).select(
             "reading_id", "sensor_id", "measured_at", "pm25", F.to_date("measured_at").alias("date")
         )
-        days = _append_new(valid, raw_path, "date")
+        # The whole batch names the touched days, so a batch that runs again repairs them all. Stored, like
+        # the daily rows below, because several steps read them: each would start again from the readings.
+        touched = valid.select("sensor_id", "date").distinct().checkpoint(eager=True)
+        days = _append_new(valid, raw_path, "date", [r[0] for r in touched.select("date").distinct().collect()])
         if not days:
             return
-        # The whole batch names the touched days, so a batch that runs again repairs them all.
-        touched = valid.select("sensor_id", "date").distinct()
         raw = spark.read.parquet(raw_path).where(F.col("date").isin(days))
         medians = raw.join(touched, ["sensor_id", "date"], "left_semi").groupBy("sensor_id", "date").agg(
             F.median("pm25").alias("pm25")
         )
-        keyed_upsert(medians, series_path, ["sensor_id", "date"])
+        keyed_upsert(medians.checkpoint(eager=True), series_path, ["sensor_id", "date"])
         first = touched.groupBy("sensor_id").agg(F.min("date").alias("_from"))
-        series = spark.read.parquet(series_path).join(first.select("sensor_id"), "sensor_id", "left_semi")
-        feats = FE.lag_and_rolling(series.select("sensor_id", "date", "pm25"))
-        changed = feats.join(first, "sensor_id").where(F.col("date") >= F.col("_from")).drop("_from")
-        keyed_upsert(changed, feat_path, ["sensor_id", "date"])
+        series = spark.read.parquet(series_path).select("sensor_id", "date", "pm25").join(first, "sensor_id")
+        changed = FE.lag_and_rolling(series).where(F.col("date") >= F.col("_from")).drop("_from")
+        keyed_upsert(changed.checkpoint(eager=True), feat_path, ["sensor_id", "date"])
 
     _run(readings.writeStream.foreachBatch(process), join_path(out_dir, "_checkpoint"))
     values = ["pm25", "pm25_lag_1d", "pm25_lag_2d", "pm25_lag_3d", "pm25_rolling_3d"]

@@ -1,5 +1,6 @@
 """Streaming jobs: final tables equal the batch answer, also across micro-batches and restarts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -112,6 +113,26 @@ def test_features_after_a_stop_between_writes(spark, sf0001, scratch, monkeypatc
     assert_same_rows(S.stream_features(stream(), scratch), duck(sf0001, PS.STREAM_FEATURES_SQL), ["sensor_id", "date"])
 
 
+def test_features_read_a_batch_twice_and_take_odd_rows(spark, scratch):
+    """One pass names the touched days, the other stores the readings."""
+    at = lambda day: dt.datetime(2024, 3, day, 8)
+    rows = [(1, 7, at(1), 4.0), (2, 7, at(2), 6.0), (2, 7, at(2), 6.0), (3, 7, at(2), 8.0), (4, 7, at(3), None), (5, None, at(3), 5.0), (6, 8, at(3), 1.0)]
+    spark.createDataFrame(rows, "reading_id bigint, sensor_id bigint, measured_at timestamp_ntz, pm25 double").coalesce(1).write.parquet(f"{scratch}/in")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            read.add(len(b))
+            yield b
+
+    stream = S.stream_table(spark, f"{scratch}/in")
+    got = S.stream_features(stream.mapInPandas(count, stream.schema), f"{scratch}/out")
+    day = lambda n: dt.date(2024, 3, n)
+    assert sorted((r.sensor_id, r.date, r.pm25, r.pm25_lag_1d, r.pm25_rolling_3d) for r in got.collect()) == [
+        (7, day(1), 4.0, None, None), (7, day(2), 7.0, 4.0, 4.0), (8, day(3), 1.0, None, None)]
+    assert read.value == 2 * len(rows)
+
+
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_empty_tables(spark, sf0001, scratch, name, job, sql, key):
     for table in ("station_readings", "weather_days"):
