@@ -6,6 +6,7 @@ import os
 import pytest
 
 import aerocast.sources.sinks as sinks
+from aerocast.plans import jobs
 
 SCHEMA = "sensor_id long, date date, v int"
 
@@ -54,3 +55,18 @@ def test_an_upsert_leaves_few_files_and_no_copy(spark, scratch):
         assert table.count() == 400
         assert len(table.inputFiles()) <= 4
     assert os.listdir(path + "_staging") == []
+
+
+def test_backfill_shuffles_checked_rows_once_for_its_tables(spark, sf0001, scratch, monkeypatch):
+    """The unique-key rules have passed by then, so rows move only to the months that they are stored in."""
+    plans, write = {}, sinks.write_table
+    monkeypatch.setattr(sinks, "write_table", lambda df, path, **how: plans.update({os.path.basename(path): df._jdf.queryExecution().executedPlan().toString()}) or write(df, path, **how))
+    jobs.backfill_job(spark, sf0001, scratch)
+    assert [plans[name].count("Exchange ") for name in ("weather", "air_quality")] == [1, 1]
+
+
+def test_unique_rows_still_replace_stored_ones(spark, scratch):
+    path = os.path.join(scratch, "table")
+    for v in (1, 2):
+        sinks.keyed_upsert(spark.createDataFrame(month(v, v) + month(3, v), SCHEMA), path, ["sensor_id", "date"], unique=True)
+    assert rows(sinks.read_if_exists(spark, path)) == sorted(month(1, 1) + month(2, 2) + month(3, 2))
